@@ -1,0 +1,7 @@
+"""DuckDB SQL stating what each query returns, used to check the Spark jobs."""
+
+from __future__ import annotations
+
+
+def oracle_queries() -> dict[str, str]:
+    return {}
