@@ -1,6 +1,6 @@
 """Scoring with a points card: bins, WOE, points, PD and scores.
 
-The card is compiled into CASE expressions with its values as literals, so
+The card is compiled into SQL CASE expressions and literal maps, so
 binning and scoring an account is one narrow projection inside whole-stage
 code generation: no join, no shuffle and no Python worker.
 
@@ -19,64 +19,79 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.sql import dlit, ident, slit
 from ..sources.card import Card, Characteristic
 
 UNSEEN = -1
 
 
-def attribute_column(ch: Characteristic, value: Column | None = None) -> Column:
-    """Bin number of the value: the Missing bin for NULL or NaN, ``[lower, upper)``
-    for numbers, exact category membership for codes; ``-1`` when no bin fits."""
-    x = F.col(ch.name) if value is None else value
+def attribute_sql(ch: Characteristic, value: str | None = None) -> str:
+    """SQL for the bin number of the value: the Missing bin for NULL or NaN,
+    ``[lower, upper)`` for numbers, exact category membership for codes; ``-1``
+    when no bin fits."""
+    x = value or ident(ch.name)
     missing = [b for b in ch.bins if b.is_missing]
-    if ch.is_categorical:
-        is_null = x.isNull()
-    else:
-        is_null = x.isNull() | F.isnan(x)
-    expr = F.when(is_null, F.lit(missing[0].attribute if missing else UNSEEN))
+    null_test = f"{x} IS NULL" if ch.is_categorical else f"({x} IS NULL OR isnan({x}))"
+    parts = [f"CASE WHEN {null_test} THEN {missing[0].attribute if missing else UNSEEN}"]
     for b in ch.bins:
         if b.is_missing:
             continue
         if b.categories is not None:
-            cond = x.isin(*b.categories) if b.categories else F.lit(False)
+            cond = f"{x} IN ({', '.join(slit(c) for c in b.categories)})" if b.categories else "false"
         else:
-            cond = F.lit(True)
+            conds = []
             if b.lower is not None:
-                cond = cond & (x >= F.lit(b.lower))
+                conds.append(f"{x} >= {dlit(b.lower)}")
             if b.upper is not None:
-                cond = cond & (x < F.lit(b.upper))
-        expr = expr.when(cond, F.lit(b.attribute))
-    return expr.otherwise(F.lit(UNSEEN)).cast("int")
+                conds.append(f"{x} < {dlit(b.upper)}")
+            cond = " AND ".join(conds) or "true"
+        parts.append(f"WHEN {cond} THEN {b.attribute}")
+    parts.append(f"ELSE {UNSEEN} END")
+    return "CAST(" + " ".join(parts) + " AS INT)"
 
 
-def _lookup(ch: Characteristic, attr: Column, values: dict[int, float | int], default, cast: str) -> Column:
-    """Value of the assigned bin from a literal map (constant-folded by Catalyst,
-    so each lookup stays one call in generated code); ``default`` when absent."""
+def attribute_column(ch: Characteristic, value: str | None = None) -> Column:
+    return F.expr(attribute_sql(ch, value))
+
+
+def _lookup_sql(attr: str, values: dict[int, float | int], default: float | int, kind: str) -> str:
+    """Value of the assigned bin from a literal map (folded to one constant, so
+    each lookup is one call in generated code); ``default`` when absent."""
+    lit = dlit if kind == "double" else (lambda v: str(int(v)))
     if not values:
-        return F.lit(default).cast(cast)
-    table = F.create_map(*[x for a, v in values.items() for x in (F.lit(a), F.lit(v).cast(cast))])
-    return F.coalesce(F.try_element_at(table, attr), F.lit(default).cast(cast))
+        return lit(default)
+    pairs = ", ".join(f"{a}, {lit(v)}" for a, v in values.items())
+    return f"coalesce(try_element_at(map({pairs}), {attr}), {lit(default)})"
 
 
-def woe_of(ch: Characteristic, attr: Column) -> Column:
+def woe_sql(ch: Characteristic, attr: str) -> str:
     """WOE of the assigned bin; an unseen value gets 0."""
-    return _lookup(ch, attr, {b.attribute: b.woe for b in ch.bins}, 0.0, "double")
+    return _lookup_sql(attr, {b.attribute: b.woe for b in ch.bins}, 0.0, "double")
 
 
-def points_raw_of(card: Card, ch: Characteristic, attr: Column) -> Column:
+def points_raw_sql(card: Card, ch: Characteristic, attr: str) -> str:
     """Unrounded points of the assigned bin (an unseen value scores as WOE 0)."""
     values = {b.attribute: card.points_raw(ch, b.woe) for b in ch.bins}
-    return _lookup(ch, attr, values, card.points_raw(ch, 0.0), "double")
+    return _lookup_sql(attr, values, card.points_raw(ch, 0.0), "double")
 
 
-def points_of(card: Card, ch: Characteristic, attr: Column) -> Column:
+def points_sql(card: Card, ch: Characteristic, attr: str) -> str:
     """Points of the assigned bin rounded half to even."""
     values = {b.attribute: int(round(card.points_raw(ch, b.woe))) for b in ch.bins}
-    return _lookup(ch, attr, values, int(round(card.points_raw(ch, 0.0))), "int")
+    return _lookup_sql(attr, values, int(round(card.points_raw(ch, 0.0))), "int")
 
 
 def bin_columns(card: Card) -> list[Column]:
-    return [attribute_column(ch).alias(f"bin_{ch.name}") for ch in card.characteristics]
+    return [F.expr(attribute_sql(ch)).alias(f"bin_{ch.name}") for ch in card.characteristics]
+
+
+def bin_sql(card: Card) -> list[str]:
+    return [f"{attribute_sql(ch)} AS {ident('bin_' + ch.name)}" for ch in card.characteristics]
+
+
+def logit_sql(card: Card, woe: dict[str, str]) -> str:
+    terms = [dlit(card.settings.intercept)] + [f"{dlit(ch.coefficient)} * {woe[ch.name]}" for ch in card.characteristics]
+    return " + ".join(terms)
 
 
 def score(df: DataFrame, card: Card, keep: list[str] | None = None, shift: float | None = None,
@@ -87,32 +102,26 @@ def score(df: DataFrame, card: Card, keep: list[str] | None = None, shift: float
     ``keep`` limits the input columns carried along (default: all).
     """
     keep_cols = df.columns if keep is None else keep
-    binned = df.select(*[F.col(c) for c in keep_cols], *bin_columns(card))
-    woe = {ch.name: woe_of(ch, F.col(f"bin_{ch.name}")) for ch in card.characteristics}
-    raw = {ch.name: points_raw_of(card, ch, F.col(f"bin_{ch.name}")) for ch in card.characteristics}
-    pts = {ch.name: points_of(card, ch, F.col(f"bin_{ch.name}")) for ch in card.characteristics}
-    s = card.settings
-    logit = F.lit(s.intercept)
-    for ch in card.characteristics:
-        logit = logit + F.lit(ch.coefficient) * woe[ch.name]
-    raw_sum = None
-    card_sum = None
-    for ch in card.characteristics:
-        raw_sum = raw[ch.name] if raw_sum is None else raw_sum + raw[ch.name]
-        card_sum = pts[ch.name] if card_sum is None else card_sum + pts[ch.name]
-    cols = [F.col(c) for c in keep_cols]
+    kept = [ident(c) for c in keep_cols]
+    binned = df.selectExpr(*kept, *bin_sql(card))
+    attr = {ch.name: ident(f"bin_{ch.name}") for ch in card.characteristics}
+    woe = {ch.name: woe_sql(ch, attr[ch.name]) for ch in card.characteristics}
+    raw = [points_raw_sql(card, ch, attr[ch.name]) for ch in card.characteristics]
+    pts = {ch.name: points_sql(card, ch, attr[ch.name]) for ch in card.characteristics}
+    logit = logit_sql(card, woe)
+    cols = list(kept)
     if with_detail:
-        cols += [F.col(f"bin_{ch.name}") for ch in card.characteristics]
-        cols += [woe[ch.name].alias(f"woe_{ch.name}") for ch in card.characteristics]
-        cols += [pts[ch.name].alias(f"points_{ch.name}") for ch in card.characteristics]
+        cols += [attr[ch.name] for ch in card.characteristics]
+        cols += [f"{woe[ch.name]} AS {ident('woe_' + ch.name)}" for ch in card.characteristics]
+        cols += [f"{pts[ch.name]} AS {ident('points_' + ch.name)}" for ch in card.characteristics]
     cols += [
-        (F.lit(1.0) / (F.lit(1.0) + F.exp(-logit))).alias("pd"),
-        F.bround(raw_sum, 0).cast("int").alias("model_score"),
-        card_sum.cast("int").alias("card_score"),
+        f"1.0D / (1.0D + exp(-({logit}))) AS pd",
+        f"CAST(bround({' + '.join(raw)}, 0) AS INT) AS model_score",
+        f"CAST({' + '.join(pts.values())} AS INT) AS card_score",
     ]
     if shift is not None:
-        cols.append((F.lit(1.0) / (F.lit(1.0) + F.exp(-(logit + F.lit(shift))))).alias("calibrated_pd"))
-    return binned.select(*cols)
+        cols.append(f"1.0D / (1.0D + exp(-({logit} + {dlit(shift)}))) AS calibrated_pd")
+    return binned.selectExpr(*cols)
 
 
 def long_by_characteristic(df: DataFrame, card: Card, prefix: str, value_name: str, ids: list[str]) -> DataFrame:
