@@ -235,7 +235,7 @@ def _search(spark: SparkSession, data_dir: str, trials: int, seed: int, parallel
     return frame, results
 
 
-def tune_challenger(spark: SparkSession, data_dir: str, trials: int = 50, seed: int = 7, parallelism: int = 4,
+def tune_challenger(spark: SparkSession, data_dir: str, trials: int = 50, seed: int = 7, parallelism: int = 8,
                     max_iter: int = 60) -> DataFrame:
     """Whole job: random search over the boosted-tree parameters, baseline first,
     maximising validation AUC; trial table with the running best."""
@@ -253,7 +253,7 @@ def tune_challenger(spark: SparkSession, data_dir: str, trials: int = 50, seed:
 
 
 def tuning_comparison(spark: SparkSession, data_dir: str, trials: int = 50, seed: int = 7,
-                      parallelism: int = 4, max_iter: int = 60) -> DataFrame:
+                      parallelism: int = 8, max_iter: int = 60) -> DataFrame:
     """Baseline against the tuned challenger on train, validation, test and out-of-time."""
     frame, results = _search(spark, data_dir, trials, seed, parallelism, max_iter)
     baseline = results[0][4]
@@ -271,3 +271,49 @@ def tuning_comparison(spark: SparkSession, data_dir: str, trials: int = 50, seed
         "model string, train_gini double, val_gini double, test_gini double, oot_gini double, "
         "train_test_gap double, val_gain double, oot_gain double",
     )
+
+
+def run_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None, trials: int = 10,
+                run_id: str | None = None) -> DataFrame:
+    """Whole job: one long metrics log of the champion, the challenger, the
+    ablation variants, the parameter-search trials and score drift, each under
+    a parent run with numbered steps, appended to ``<output>/metrics_log``.
+    Returns this run's rows."""
+    import uuid
+
+    from .drift import _periods, _score_psi
+
+    out = output_dir or job_dir(spark, "metrics")
+    run = run_id or uuid.uuid4().hex[:12]
+    card = load_card(spark, data_dir)
+
+    def long(df: DataFrame, parent: str, step_col: str | None, keys: list[str], values: list[str]) -> DataFrame:
+        step = F.col(step_col).cast("string") if step_col else F.lit(None).cast("string")
+        label = F.concat_ws("/", *[F.col(k).cast("string") for k in keys]) if keys else F.lit("")
+        return df.select(
+            F.lit(run).alias("run_id"), F.lit(parent).alias("parent"), step.alias("step"), label.alias("scope"),
+            F.explode(F.array(*[F.struct(F.lit(v).alias("metric"), F.col(v).cast("double").alias("value"))
+                                for v in values])).alias("m"),
+        ).select("run_id", "parent", "step", "scope", "m.metric", "m.value")
+
+    champ_perf = M.performance_table(
+        loaders.labelled(loaders.scored(spark, data_dir, card, keep=KEEP)), ["split"])
+    frame = modelling_frame(spark, data_dir).cache()
+    model, best = _fit(frame, NUMERIC_CANDIDATES, CATEGORICAL_COLUMNS)
+    chal = CH.predict(model, frame).select("id", "split", "target", "pd")
+    comparison = _comparison(_champion(spark, data_dir), chal)
+    ablation = _ablation(spark, data_dir)
+    trial_rows = tune_challenger(spark, data_dir, trials=trials)
+    drift = _score_psi(_periods(spark, data_dir, card).cache(), card.settings.cutoff)
+    parts = [
+        long(champ_perf, "champion", None, ["split"], ["n", "bad_rate", "auc", "gini", "ks", "brier", "mean_pd"]),
+        long(comparison, "challenger", None, ["split", "model"], ["gini", "ks", "brier", "mean_pd", "observed", "gap"]),
+        long(ablation, "ablation", None, ["variant"], ["n_features", "best_iteration", "test_gini", "oot_gini"]),
+        long(trial_rows, "tuning", "trial", [], ["val_auc", "running_best", "max_depth", "step_size"]),
+        long(drift, "monitoring", "period_order", ["period"], ["n", "psi", "mean_score", "share_below_cutoff"]),
+    ]
+    log = parts[0]
+    for p in parts[1:]:
+        log = log.unionByName(p)
+    log.write.mode("append").parquet(os.path.join(out, "metrics_log"))
+    return spark.read.parquet(os.path.join(out, "metrics_log")).filter(F.col("run_id") == run)
