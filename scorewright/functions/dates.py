@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 # Month abbreviations in calendar order (January is 1).
 MONTH_ABBREVIATIONS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
 
-_MONTH_MAP = F.create_map(
-    *[x for i, m in enumerate(MONTH_ABBREVIATIONS, start=1) for x in (F.lit(m), F.lit(i))]
-)
+
+def _month_map() -> Column:
+    return F.create_map(*[x for i, m in enumerate(MONTH_ABBREVIATIONS, start=1) for x in (F.lit(m), F.lit(i))])
+
 
 _PATTERN = r"^([A-Za-z]{3})-([0-9]{2}|[0-9]{4})$"
 
@@ -23,7 +24,7 @@ _PATTERN = r"^([A-Za-z]{3})-([0-9]{2}|[0-9]{4})$"
 def _parts(text: Column) -> tuple[Column, Column, Column]:
     t = F.trim(text)
     ok = t.rlike(_PATTERN)
-    month = F.try_element_at(_MONTH_MAP, F.lower(F.regexp_extract(t, _PATTERN, 1)))
+    month = F.try_element_at(_month_map(), F.lower(F.regexp_extract(t, _PATTERN, 1)))
     year_text = F.regexp_extract(t, _PATTERN, 2)
     return ok, month, year_text
 

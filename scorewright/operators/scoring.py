@@ -114,13 +114,15 @@ def score(df: DataFrame, card: Card, keep: list[str] | None = None, shift: float
         cols += [attr[ch.name] for ch in card.characteristics]
         cols += [f"{woe[ch.name]} AS {ident('woe_' + ch.name)}" for ch in card.characteristics]
         cols += [f"{pts[ch.name]} AS {ident('points_' + ch.name)}" for ch in card.characteristics]
+    # PDs are rounded to 12 decimals so that equal log-odds reached through
+    # different bins (equal up to float rounding) tie exactly in rank statistics.
     cols += [
-        f"1.0D / (1.0D + exp(-({logit}))) AS pd",
+        f"bround(1.0D / (1.0D + exp(-({logit}))), 12) AS pd",
         f"CAST(bround({' + '.join(raw)}, 0) AS INT) AS model_score",
         f"CAST({' + '.join(pts.values())} AS INT) AS card_score",
     ]
     if shift is not None:
-        cols.append(f"1.0D / (1.0D + exp(-({logit} + {dlit(shift)}))) AS calibrated_pd")
+        cols.append(f"bround(1.0D / (1.0D + exp(-({logit} + {dlit(shift)}))), 12) AS calibrated_pd")
     return binned.selectExpr(*cols)
 
 

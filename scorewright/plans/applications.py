@@ -114,3 +114,41 @@ def application_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = application_bin_counts(apps, card)
     base = baseline_bin_counts(loaders.features(spark, data_dir), card)
     return drift_from_counts(counts, base)
+
+
+# Reference SQL (DuckDB) stating what each query above returns.
+def _fail_sql(name: str, lo: float | None, hi: float | None) -> str:
+    conds = [f"{name} IS NULL", f"isnan({name})"]
+    if name == "loan_amnt":
+        conds.append("NOT (loan_amnt > 0)")
+    if lo is not None:
+        conds.append(f"{name} < {lo}")
+    if hi is not None:
+        conds.append(f"{name} > {hi}")
+    return f"CASE WHEN {' OR '.join(conds)} THEN '{name}' END"
+
+
+_CHECKS = ",\n    ".join(
+    [_fail_sql(n, lo, hi) for n, lo, hi in A.RANGE_RULES]
+    + ["CASE WHEN NOT coalesce(home_ownership IN ('MORTGAGE', 'RENT', 'OWN', 'OTHER', 'NONE', 'ANY'), false) "
+       "THEN 'home_ownership' END"]
+)
+
+_CHECKED = f"""
+WITH checked AS (
+  SELECT *, list_filter([
+    {_CHECKS}
+  ], lambda x: x IS NOT NULL) AS errs
+  FROM loan_applications
+)"""
+
+VALIDATE_APPLICATIONS_SQL = _CHECKED + """
+SELECT request_id, application_id, len(errs) = 0 AS valid, errs AS errors FROM checked"""
+
+CONFORM_APPLICATIONS_SQL = _CHECKED + f"""
+SELECT request_id, coalesce({loaders._month_sql('issue_d')}, DATE '2015-06-01') AS issue_date,
+  (fico_range_low + fico_range_high) / 2.0 AS fico, annual_inc, total_bc_limit, avg_cur_bal,
+  dti + {loaders._safe_sql('loan_amnt / 36.0', 'annual_inc / 12.0')} * 100.0 AS dti_with_loan,
+  {loaders._safe_sql('loan_amnt', 'annual_inc')} AS loan_to_income, home_ownership, percent_bc_gt_75,
+  mo_sin_rcnt_tl, mo_sin_old_rev_tl_op, {loaders._safe_sql('inq_last_6mths', 'total_acc + 1')} AS inq_intensity
+FROM checked WHERE len(errs) = 0"""

@@ -202,3 +202,96 @@ def approx_score_bands(spark: SparkSession, data_dir: str, reference: str = "dev
     lo, hi = M.band_bounds(F.col("band"), edges)
     return bands.select("split", "band", lo.alias("lower"), hi.alias("upper"), "n", "bads", "bad_rate",
                         "mean_pd", "share")
+
+
+# Reference SQL (DuckDB) stating what each query above returns.
+_SCORED = "WITH " + loaders.SCORED_CTE
+
+SCORE_LOANS_SQL = _SCORED + """
+SELECT id, split, target, vintage, pd, model_score, card_score FROM scored"""
+
+WOE_TRANSFORM_SQL = _SCORED + """
+SELECT id, characteristic, woe FROM binned"""
+
+BIN_INDEX_SQL = _SCORED + """
+SELECT id, characteristic, CAST(attribute AS INTEGER) AS attribute FROM binned"""
+
+_WOE_COUNTS = _SCORED + """,
+counts AS (
+  SELECT characteristic, CAST(attribute AS INTEGER) AS attribute, count(*) AS n, CAST(sum(f.target) AS BIGINT) AS bads
+  FROM binned JOIN feats f USING (id) WHERE f.split = 'dev' GROUP BY characteristic, attribute
+),
+woe_rows AS (
+  SELECT *, n - bads AS goods,
+    n * 1.0 / sum(n) OVER (PARTITION BY characteristic) AS share,
+    bads * 1.0 / n AS bad_rate,
+    (n - bads) * 1.0 / sum(n - bads) OVER (PARTITION BY characteristic) AS g,
+    bads * 1.0 / sum(bads) OVER (PARTITION BY characteristic) AS b
+  FROM counts
+)"""
+
+WOE_TABLE_SQL = _WOE_COUNTS + """
+SELECT characteristic, attribute, n, bads, CAST(goods AS BIGINT) AS goods, share, bad_rate,
+  CASE WHEN goods > 0 AND bads > 0 THEN ln(g / b) END AS woe
+FROM woe_rows"""
+
+IV_SUMMARY_SQL = _WOE_COUNTS + """
+SELECT characteristic, CASE WHEN characteristic = 'home_ownership' THEN 'categorical' ELSE 'numerical' END AS kind,
+  CAST(count(*) AS INTEGER) AS n_bins,
+  sum(CASE WHEN g > 0 AND b > 0 THEN (g - b) * ln(g / b) ELSE 0 END) AS iv,
+  0.5 * sum(CASE WHEN g > 0 THEN g * ln(g / ((g + b) / 2)) ELSE 0 END
+          + CASE WHEN b > 0 THEN b * ln(b / ((g + b) / 2)) ELSE 0 END) AS js
+FROM woe_rows GROUP BY characteristic"""
+
+IV_SCREEN_SQL = "WITH summary AS (" + IV_SUMMARY_SQL + """)
+SELECT characteristic, iv, CASE WHEN coalesce(iv < 0.02, true) THEN 'dropped' ELSE 'kept' END AS status,
+  coalesce(iv > 0.50, false) AS suspicious
+FROM summary"""
+
+_POINTS = """
+WITH scaling AS (
+  SELECT intercept, pdo / ln(2) AS factor, base_points - pdo / ln(2) * ln(base_odds) AS "offset",
+    (SELECT count(*) FROM card_characteristics) AS n_chars
+  FROM card_settings
+),
+pts AS (
+  SELECT b.characteristic, b.attribute, b.lower, b.upper, b.categories, b.is_missing, b.woe,
+    -(c.coefficient * b.woe + s.intercept / s.n_chars) * s.factor + s."offset" / s.n_chars AS points_raw, c.position
+  FROM card_bins b JOIN card_characteristics c USING (characteristic) CROSS JOIN scaling s
+)"""
+
+POINTS_TABLE_SQL = _POINTS + """
+SELECT characteristic, attribute, lower, upper, categories, is_missing, woe, points_raw,
+  CAST(round_even(points_raw, 0) AS INTEGER) AS points
+FROM pts"""
+
+POINTS_SPREAD_SQL = _POINTS + """
+SELECT characteristic, position, CAST(min(round_even(points_raw, 0)) AS INTEGER) AS min_points,
+  CAST(max(round_even(points_raw, 0)) AS INTEGER) AS max_points,
+  CAST(max(round_even(points_raw, 0)) - min(round_even(points_raw, 0)) AS INTEGER) AS spread
+FROM pts GROUP BY characteristic, position"""
+
+SCORE_RECONCILIATION_SQL = _SCORED + """
+SELECT split, count(*) AS n,
+  max(abs(1.0 / (1.0 + exp((model_score - s."offset") / s.factor)) - pd)) AS max_error,
+  max(abs(1.0 / (1.0 + exp((model_score - s."offset") / s.factor)) - pd)) <= 0.005 AS passed
+FROM scored CROSS JOIN scaling s GROUP BY split"""
+
+SCORE_SUMMARY_SQL = _SCORED + """
+SELECT split, count(*) AS n, avg(target) AS bad_rate, CAST(min(model_score) AS INTEGER) AS min_score,
+  quantile_cont(model_score, 0.05) AS p05, quantile_cont(model_score, 0.5) AS median,
+  quantile_cont(model_score, 0.95) AS p95, CAST(max(model_score) AS INTEGER) AS max_score,
+  avg(model_score) AS mean_score
+FROM scored GROUP BY split"""
+
+SCORE_HISTOGRAM_SQL = _SCORED + """,
+rng AS (SELECT min(model_score) AS lo, max(model_score) AS hi, (max(model_score) - min(model_score)) / 60.0 AS w
+        FROM scored),
+hist AS (
+  SELECT split, CAST(CASE WHEN w > 0 THEN least(floor((model_score - lo) / w), 59) ELSE 0 END AS INTEGER) AS bin,
+    count(*) AS n
+  FROM scored CROSS JOIN rng GROUP BY split, bin
+)
+SELECT split, bin, lo + bin * w AS lower, lo + bin * w + w AS upper, n,
+  CASE WHEN w > 0 THEN n / (sum(n) OVER (PARTITION BY split) * w) END AS density
+FROM hist CROSS JOIN rng"""
