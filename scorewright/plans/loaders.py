@@ -150,12 +150,16 @@ scaling AS (
   FROM card_settings
 ),
 binned AS (
-  SELECT a.id, a.characteristic, coalesce(b.attribute, -1) AS attribute, coalesce(b.woe, 0.0) AS woe
-  FROM acct_chars a LEFT JOIN card_bins b ON b.characteristic = a.characteristic AND (
+  -- Overlapping bins resolve to the lowest matching attribute, as in the CASE the jobs compile.
+  SELECT a.id, a.characteristic, coalesce(min(b.attribute), -1) AS attribute,
+    coalesce(arg_min(b.woe, b.attribute), 0.0) AS woe
+  FROM acct_chars a LEFT JOIN (SELECT DISTINCT ON (characteristic, attribute) * FROM card_bins) b
+    ON b.characteristic = a.characteristic AND (
     (b.is_missing AND a.xn IS NULL AND a.xc IS NULL)
     OR (NOT b.is_missing AND b.categories IS NULL AND a.xn IS NOT NULL
         AND (b.lower IS NULL OR a.xn >= b.lower) AND (b.upper IS NULL OR a.xn < b.upper))
     OR (NOT b.is_missing AND b.categories IS NOT NULL AND list_contains(b.categories, a.xc)))
+  GROUP BY a.id, a.characteristic
 ),
 pointed AS (
   SELECT bn.*, c.position, c.coefficient,

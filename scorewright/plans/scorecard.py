@@ -257,7 +257,7 @@ WITH scaling AS (
 pts AS (
   SELECT b.characteristic, b.attribute, b.lower, b.upper, b.categories, b.is_missing, b.woe,
     -(c.coefficient * b.woe + s.intercept / s.n_chars) * s.factor + s."offset" / s.n_chars AS points_raw, c.position
-  FROM card_bins b JOIN card_characteristics c USING (characteristic) CROSS JOIN scaling s
+  FROM (SELECT DISTINCT ON (characteristic, attribute) * FROM card_bins) b JOIN card_characteristics c USING (characteristic) CROSS JOIN scaling s
 )"""
 
 POINTS_TABLE_SQL = _POINTS + """
