@@ -16,6 +16,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
+
 DEFAULT_BUCKETS = 128
 
 
@@ -40,8 +42,13 @@ def running_totals(
 ) -> DataFrame:
     """Add ``cum_<m>``: the sum of ``m`` over all rows of the group with value <= this one.
 
-    ``counts`` must hold one row per group and distinct non-NULL value.
+    ``counts`` must hold one row per group and distinct non-NULL value. It is
+    checkpointed first (it is small: one row per distinct value), so the
+    quantile sketch and the running sums read it once instead of recomputing
+    its lineage.
     """
+    checkpoint_root(counts.sparkSession)
+    counts = counts.checkpoint(eager=True)
     b = _bucketed(counts, value, buckets)
     keys = [*by, "__bucket"]
     totals = b.groupBy(*keys).agg(*[F.sum(m).alias(f"__bt_{m}") for m in measures])
@@ -78,7 +85,9 @@ def exact_percentiles(df: DataFrame, by: list[str], value: str, probs: list[floa
     The ranks needed for each probability form a tiny table that is broadcast
     against the per-value running counts, so no group gathers in one task.
     """
-    counts = df.filter(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("n"))
+    checkpoint_root(df.sparkSession)
+    counts = df.filter(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("n")) \
+        .checkpoint(eager=True)
     rt = running_totals(counts, by, value, ["n"], buckets)
     totals = counts.groupBy(*by).agg(F.sum("n").alias("__total"))
     wanted = totals.select(

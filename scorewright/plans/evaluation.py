@@ -15,7 +15,8 @@ _EVAL_COLS = ["split", "target", "pd", "model_score", "card_score", "sub_grade"]
 
 
 def _labelled_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return loaders.labelled(loaders.scored(spark, data_dir)).select(*_EVAL_COLS)
+    """Labelled accounts' scores, cached: the metrics make several passes."""
+    return loaders.labelled(loaders.scored(spark, data_dir)).select(*_EVAL_COLS).cache()
 
 
 def auc_gini(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,12 +48,12 @@ def _bands(scored: DataFrame, reference: str) -> DataFrame:
 
 def score_bands(spark: SparkSession, data_dir: str, reference: str = "dev") -> DataFrame:
     """Reference-split score deciles applied to every split."""
-    scored = loaders.scored(spark, data_dir).select("split", "target", "pd", "model_score")
+    scored = loaders.scored(spark, data_dir).select("split", "target", "pd", "model_score").cache()
     return _bands(scored, reference)
 
 
 def band_monotonicity(spark: SparkSession, data_dir: str, reference: str = "dev") -> DataFrame:
-    scored = loaders.scored(spark, data_dir).select("split", "target", "pd", "model_score")
+    scored = loaders.scored(spark, data_dir).select("split", "target", "pd", "model_score").cache()
     bands = _bands(scored, reference).filter(F.col("split").isin("dev", "oot"))
     return M.band_monotonicity(bands)
 
