@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.dates import parse_month
+from ..functions.dates import key_of, month_key, parse_month
 from ..functions.features import finite
 from ..schema import ALLOWED_COLUMNS, BAD_STATUSES, GOOD_STATUSES, NUMERIC_COLUMNS, OLD_POLICY_PREFIX
 
@@ -107,6 +107,20 @@ def monitoring_population(df: DataFrame, windows: Windows = DEFAULT_WINDOWS) ->
     )
 
 
+def window_label(key, resolved, windows: Windows = DEFAULT_WINDOWS):
+    """'dev', 'oot' or 'monitor' from a month key and whether the account is
+    resolved, as one literal-map lookup: the key is referenced once, so the
+    month parse is not repeated when Catalyst inlines it into a filter."""
+    entries: dict[int, str] = {}
+    for label, (lo, hi) in (("monitor", windows.monitor), ("oot", windows.oot), ("dev", windows.dev)):
+        for k in range(key_of(lo), key_of(hi) + 1):
+            entries[2 * k + 1] = label
+            if label == "monitor":
+                entries[2 * k] = label
+    table = F.create_map(*[x for k, v in sorted(entries.items()) for x in (F.lit(k), F.lit(v))])
+    return F.try_element_at(table, key * F.lit(2) + resolved.cast("int"))
+
+
 def base_table(extract: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
     """Labelled dev/oot rows plus unlabelled monitoring rows, one row per account.
 
@@ -114,13 +128,12 @@ def base_table(extract: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> DataFr
     columns (``term`` trimmed, NaN cleared) plus ``issue_date``, ``vintage``,
     ``split`` and ``target``.
     """
-    norm = normalize(extract)
-    split = split_column(windows)
-    target = F.when(split.isin("dev", "oot"), target_column()).cast("int")
-    kept = norm.filter(
-        F.col("issue_ok") & passes_credit_policy() & passes_term(windows) & split.isNotNull()
-    )
-    rows = kept.select(*ALLOWED_COLUMNS, "issue_date", "vintage", split.alias("split"), target.alias("target"))
+    split = window_label(month_key(F.col("issue_d")), target_column().isNotNull(), windows)
+    kept = extract.filter(passes_credit_policy() & passes_term(windows) & split.isNotNull())
+    labelled = kept.withColumn("split", split)
+    norm = normalize(labelled)
+    target = F.when(F.col("split").isin("dev", "oot"), target_column()).cast("int")
+    rows = norm.select(*ALLOWED_COLUMNS, "issue_date", "vintage", "split", target.alias("target"))
     return rows.dropDuplicates(["id"])
 
 
