@@ -121,12 +121,20 @@ def window_label(key, resolved, windows: Windows = DEFAULT_WINDOWS):
     return F.try_element_at(table, key * F.lit(2) + resolved.cast("int"))
 
 
-def base_table(extract: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
+def base_table(extract: DataFrame, windows: Windows = DEFAULT_WINDOWS, whole_rows: bool = False) -> DataFrame:
     """Labelled dev/oot rows plus unlabelled monitoring rows, one row per account.
 
     Input: account rows of the extract (trailers dropped). Output: the allow-listed
     columns (``term`` trimmed, NaN cleared) plus ``issue_date``, ``vintage``,
     ``split`` and ``target``.
+
+    Repeats of an id are exact copies, so they can be removed in two equivalent
+    ways. By id (the default), Catalyst prunes every column a consumer does not
+    read from the shuffle, which suits the many narrow consumers. With
+    ``whole_rows``, for jobs that keep every column, the repeats are removed as
+    whole rows: a hash aggregation with a map-side combine, where ``first()``
+    over text columns would force a sort-based aggregation on both sides of the
+    shuffle.
     """
     split = window_label(month_key(F.col("issue_d")), target_column().isNotNull(), windows)
     kept = extract.filter(passes_credit_policy() & passes_term(windows) & split.isNotNull())
@@ -134,7 +142,7 @@ def base_table(extract: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> DataFr
     norm = normalize(labelled)
     target = F.when(F.col("split").isin("dev", "oot"), target_column()).cast("int")
     rows = norm.select(*ALLOWED_COLUMNS, "issue_date", "vintage", "split", target.alias("target"))
-    return rows.dropDuplicates(["id"])
+    return rows.distinct() if whole_rows else rows.dropDuplicates(["id"])
 
 
 WATERFALL_RULES = ["issue_date", "credit_policy", "term", "window"]

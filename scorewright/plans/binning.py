@@ -44,12 +44,12 @@ def _train(features: DataFrame, salt: int = 16) -> DataFrame:
 
 def prebin_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pre-bins of every numeric candidate on the dev rows."""
-    dev = _dev(spark, data_dir).select("target", *NUMERIC_CANDIDATES)
+    dev = _dev(spark, data_dir).select("target", *NUMERIC_CANDIDATES).cache()
     return B.prebin_counts(dev, NUMERIC_CANDIDATES)
 
 
 def monotonic_binning(spark: SparkSession, data_dir: str) -> DataFrame:
-    dev = _dev(spark, data_dir).select("target", *NUMERIC_CANDIDATES)
+    dev = _dev(spark, data_dir).select("target", *NUMERIC_CANDIDATES).cache()
     return B.monotonic_binning(B.prebin_counts(dev, NUMERIC_CANDIDATES))
 
 
@@ -161,7 +161,7 @@ def ratio_iv_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """IV of each derived ratio next to the IV of the raw field it refines,
     both from optimal bins fitted on the dev rows."""
     cols = sorted({c for pair in RATIO_COMPARATORS for c in pair})
-    dev = _dev(spark, data_dir).select("target", *cols)
+    dev = _dev(spark, data_dir).select("target", *cols).cache()
     iv = _iv_of(B.monotonic_binning(B.prebin_counts(dev, cols)).collect())
     rows = [(r, iv.get(r, 0.0), c, iv.get(c, 0.0), iv.get(r, 0.0) - iv.get(c, 0.0)) for r, c in RATIO_COMPARATORS]
     return spark.createDataFrame(rows, "ratio string, ratio_iv double, comparator string, comparator_iv double, "

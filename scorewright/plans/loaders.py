@@ -22,9 +22,11 @@ def extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_extract(spark, table_path(data_dir, "loan_extract"))
 
 
-def base(spark: SparkSession, data_dir: str, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
-    """The base table: one row per account of dev, oot and monitor."""
-    return base_table(extract(spark, data_dir), windows)
+def base(spark: SparkSession, data_dir: str, windows: Windows = DEFAULT_WINDOWS, whole_rows: bool = False) -> DataFrame:
+    """The base table: one row per account of dev, oot and monitor.
+
+    ``whole_rows`` suits callers that keep every column (see ``base_table``)."""
+    return base_table(extract(spark, data_dir), windows, whole_rows)
 
 
 def with_features(df: DataFrame) -> DataFrame:

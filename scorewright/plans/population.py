@@ -103,7 +103,7 @@ def build_base_table(spark: SparkSession, data_dir: str, output_dir: str | None
     storage rather than recomputing the scan and de-duplication.
     """
     out = job_dir(spark, "base_table", output_dir)
-    base = loaders.base(spark, data_dir)
+    base = loaders.base(spark, data_dir, whole_rows=True)
     base.write.mode("overwrite").partitionBy("split").parquet(os.path.join(out, "base_table"))
     pop.exclusion_waterfall(loaders.extract(spark, data_dir)).write.mode("overwrite").parquet(
         os.path.join(out, "exclusion_waterfall")
