@@ -304,7 +304,7 @@ def run_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     comparison = _comparison(_champion(spark, data_dir), chal)
     ablation = _ablation(spark, data_dir)
     trial_rows = tune_challenger(spark, data_dir, trials=trials)
-    drift = _score_psi(_periods(spark, data_dir, card).cache(), card.settings.cutoff)
+    drift = _score_psi(_periods(spark, data_dir, card), card.settings.cutoff)
     parts = [
         long(champ_perf, "champion", None, ["split"], ["n", "bad_rate", "auc", "gini", "ks", "brier", "mean_pd"]),
         long(comparison, "challenger", None, ["split", "model"], ["gini", "ks", "brier", "mean_pd", "observed", "gap"]),
