@@ -39,16 +39,18 @@ def running_totals(
     value: str,
     measures: list[str],
     buckets: int = DEFAULT_BUCKETS,
+    checkpointed: bool = False,
 ) -> DataFrame:
     """Add ``cum_<m>``: the sum of ``m`` over all rows of the group with value <= this one.
 
-    ``counts`` must hold one row per group and distinct non-NULL value. It is
-    checkpointed first (it is small: one row per distinct value), so the
-    quantile sketch and the running sums read it once instead of recomputing
-    its lineage.
+    ``counts`` must hold one row per group and distinct non-NULL value. Unless
+    the caller has already done so (``checkpointed``), it is checkpointed first
+    (it is small: one row per distinct value), so the quantile sketch and the
+    running sums read it once instead of recomputing its lineage.
     """
-    checkpoint_root(counts.sparkSession)
-    counts = counts.checkpoint(eager=True)
+    if not checkpointed:
+        checkpoint_root(counts.sparkSession)
+        counts = counts.checkpoint(eager=True)
     b = _bucketed(counts, value, buckets)
     keys = [*by, "__bucket"]
     totals = b.groupBy(*keys).agg(*[F.sum(m).alias(f"__bt_{m}") for m in measures])
@@ -88,7 +90,7 @@ def exact_percentiles(df: DataFrame, by: list[str], value: str, probs: list[floa
     checkpoint_root(df.sparkSession)
     counts = df.filter(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("n")) \
         .checkpoint(eager=True)
-    rt = running_totals(counts, by, value, ["n"], buckets)
+    rt = running_totals(counts, by, value, ["n"], buckets, checkpointed=True)
     totals = counts.groupBy(*by).agg(F.sum("n").alias("__total"))
     wanted = totals.select(
         *by, "__total", F.explode(F.array(*[F.lit(float(x)) for x in probs])).alias("prob")

@@ -3,7 +3,7 @@ card characteristics' WOE columns."""
 
 from __future__ import annotations
 
-import json
+import dataclasses
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,7 @@ from ..operators import selection as SEL
 from ..operators import woe as W
 from ..session import job_dir
 from ..sources.card import Card, load_card
+from ..sources.reports import save_bundle
 from . import loaders
 from .scorecard import _categorical, _woe_full
 
@@ -217,9 +218,6 @@ def benchmark_and_calibrate(spark: SparkSession, data_dir: str, output_dir: str
     report.write.parquet(os.path.join(out, "recalibration_report"))
     curves.write.parquet(os.path.join(out, "calibration_curves"))
     card = load_card(spark, data_dir)
-    bundle = json.loads(card.to_json())
-    bundle["settings"]["intercept_shift"] = shift
-    spark.createDataFrame([(json.dumps(bundle, sort_keys=True),)], "card string").write.text(
-        os.path.join(out, "model_bundle")
-    )
+    shifted = dataclasses.replace(card, settings=dataclasses.replace(card.settings, intercept_shift=float(shift)))
+    save_bundle(spark, shifted, os.path.join(out, "model_bundle"))
     return spark.read.parquet(os.path.join(out, "intercept_shift"))
