@@ -1,8 +1,10 @@
 """Calibration shift and benchmark lift.
 
-The intercept shift solves mean(sigmoid(logit(pd) + s)) = bad rate. Each
-safeguarded Newton step is one aggregation over the (cached) accounts, and the
-root is found in a handful of steps instead of a fixed run of bisections.
+The intercept shift solves mean(sigmoid(logit(pd) + s)) = bad rate. The
+accounts are first reduced to one weighted row per distinct log-odds (a card
+reaches few distinct PDs), and each safeguarded Newton step is one aggregation
+over that cached table, so the root is found in a handful of small passes
+instead of a fixed run of bisections over every account.
 """
 
 from __future__ import annotations
@@ -12,8 +14,12 @@ from pyspark.sql import functions as F
 
 
 def _shift_moments(df: DataFrame, logit_col: str, s: float) -> tuple[float, float]:
+    """Weighted mean of the shifted PD and of its derivative p(1 - p); rows
+    whose log-odds is NULL are left out, as a plain average would."""
     p = F.lit(1.0) / (F.lit(1.0) + F.exp(-(F.col(logit_col) + F.lit(s))))
-    row = df.agg(F.avg(p).alias("m"), F.avg(p * (F.lit(1.0) - p)).alias("d")).collect()[0]
+    w = F.col("__w")
+    total = F.sum(F.when(p.isNotNull(), w))
+    row = df.agg((F.sum(w * p) / total).alias("m"), (F.sum(w * p * (F.lit(1.0) - p)) / total).alias("d")).collect()[0]
     return float(row["m"]), float(row["d"])
 
 
@@ -24,10 +30,12 @@ def fit_intercept_shift(df: DataFrame, pd: str = "pd", target: str = "target", l
     Returns (shift, bracket_hit, bad_rate); the nearer bound is returned, with
     ``bracket_hit``, when no root lies inside.
     """
-    prepared = df.select(
-        F.log(F.col(pd) / (F.lit(1.0) - F.col(pd))).alias("__logit"), F.col(target).cast("double").alias("__y")
+    prepared = df.groupBy(F.log(F.col(pd) / (F.lit(1.0) - F.col(pd))).alias("__logit")).agg(
+        F.count(F.lit(1)).cast("double").alias("__w"),
+        F.count(F.col(target)).cast("double").alias("__labelled"),
+        F.sum(F.col(target).cast("double")).alias("__b"),
     ).cache()
-    rate = float(prepared.agg(F.avg("__y")).collect()[0][0])
+    rate = float(prepared.agg(F.sum("__b") / F.sum("__labelled")).collect()[0][0])
     f_lo = _shift_moments(prepared, "__logit", lo)[0] - rate
     f_hi = _shift_moments(prepared, "__logit", hi)[0] - rate
     if f_lo > 0:
