@@ -144,8 +144,11 @@ def _score_summary(scored: DataFrame) -> DataFrame:
 
 
 def score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per split: accounts, bad rate and the distribution of model scores."""
-    return _score_summary(loaders.scored(spark, data_dir).select("split", "target", "model_score"))
+    """Per split: accounts, bad rate and the distribution of model scores.
+
+    The three scored columns are cached: the percentiles and the summary
+    aggregate both read them."""
+    return _score_summary(loaders.scored(spark, data_dir).select("split", "target", "model_score").cache())
 
 
 def score_histogram(spark: SparkSession, data_dir: str, bins: int = 60) -> DataFrame:
