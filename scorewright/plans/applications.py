@@ -45,9 +45,11 @@ def decide_applications(spark: SparkSession, data_dir: str, output_dir: str | No
     write the decisions; returns the decisions read back."""
     out = job_dir(spark, "decisions", output_dir)
     card, typical = decision_policy(spark, data_dir)
-    decisions, rejects = A.decide_requests(_applications(spark, data_dir), card, typical)
+    apps = _applications(spark, data_dir).persist()
+    decisions, rejects = A.decide_requests(apps, card, typical)
     rejects.write.parquet(os.path.join(out, "rejects"))
     decisions.write.parquet(os.path.join(out, "decisions"))
+    apps.unpersist()
     return spark.read.parquet(os.path.join(out, "decisions"))
 
 

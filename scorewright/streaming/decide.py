@@ -24,9 +24,14 @@ def start_decision_stream(spark: SparkSession, source: DataFrame, card: Card, ty
     rejects_dir = os.path.join(sink_dir, "rejects")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        decisions, rejects = decide_requests(batch, card, typical)
-        decisions.write.mode("overwrite").parquet(os.path.join(decisions_dir, f"batch={batch_id}"))
-        rejects.write.mode("overwrite").parquet(os.path.join(rejects_dir, f"batch={batch_id}"))
+        # Two sinks read the batch: keep it once instead of reading the source twice.
+        batch.persist()
+        try:
+            decisions, rejects = decide_requests(batch, card, typical)
+            decisions.write.mode("overwrite").parquet(os.path.join(decisions_dir, f"batch={batch_id}"))
+            rejects.write.mode("overwrite").parquet(os.path.join(rejects_dir, f"batch={batch_id}"))
+        finally:
+            batch.unpersist()
 
     writer = source.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
