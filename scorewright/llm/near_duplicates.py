@@ -147,7 +147,8 @@ def _links(rows: DataFrame, keys: list[str], shingle: int, percent: int) -> Data
         found = joining_links(table.column("rep").to_numpy(), table.column("text"), shingle, percent)
         return pa.table({"a": pa.array([x[0] for x in found], pa.int64()), "b": pa.array([x[1] for x in found], pa.int64())})
 
-    return rows.select(*keys, "rep", "text").groupBy(*keys).applyInArrow(block, "a long, b long")
+    # Dealt by all keys: a partitioning by family alone would also satisfy the grouping, and put a family in one task.
+    return rows.select(*keys, "rep", "text").repartition(*keys).groupBy(*keys).applyInArrow(block, "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
