@@ -13,6 +13,7 @@ Every document ends with one end token; null and empty texts are just that.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorewright.llm.ranks import positions
-from scorewright.llm.segments import Remembered, segment_starts, tokenizer_file
+from scorewright.llm.segments import Remembered, byte_pair_encoding, segment_starts, tokenizer_file
 from scorewright.llm.stages import written
 from scorewright.llm.words import flat_bytes, row_slices
 from scorewright.session import table_path
@@ -48,11 +49,8 @@ def _encoder(file: bytes) -> Remembered:
     """This worker's memory of encoded segments."""
     key = zlib.crc32(file)
     if key not in _worker:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(file.decode())
-        encode = lambda parts: tokenizer.encode_batch_fast([x.decode() for x in parts], add_special_tokens=False)
-        _worker[key] = Remembered(lambda parts: [np.array(x.ids, "<u4").tobytes() for x in encode(parts)])
+        encoding = byte_pair_encoding(file)
+        _worker[key] = Remembered(lambda parts: [array("I", encoding.encode(x.decode(), allowed_special="all")).tobytes() for x in parts])
     return _worker[key]
 
 

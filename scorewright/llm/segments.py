@@ -7,14 +7,18 @@ distinct one needs to be encoded only once per worker.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Callable
 
 import numpy as np
+import tiktoken
 
 from scorewright.llm.words import BREAKS, span_hashes
 
 TOKENIZER = "byte_bpe_50k.json"
+#: How the byte-level encoders split text into pieces before pairing.
+PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Distinct segments that a worker remembers before it starts anew.
 REMEMBERED = 600_000
 
@@ -25,6 +29,21 @@ def tokenizer_file(folder: str | None = None) -> bytes:
         return f.read()
 
 
+def byte_letters() -> dict[str, int]:
+    """The printable letter that byte-level vocabularies write for each byte."""
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in shown]
+    return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
+
+
+def byte_pair_encoding(file: bytes) -> tiktoken.Encoding:
+    """An encoder of a tokenizer file's vocabulary, whose ids follow the order of its merges."""
+    spec, letters = json.loads(file), byte_letters()
+    special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
+    ranks = {bytes(letters[x] for x in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
+    return tiktoken.Encoding("byte_pairs", pat_str=PIECES, mergeable_ranks=ranks, special_tokens=special)
+
+
 def segment_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Where segments start: at each text, and at each space beside a plain ASCII character that isn't white space."""
     plain = ~BREAKS[data] & (data < 128)

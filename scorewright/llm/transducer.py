@@ -15,19 +15,13 @@ import json
 
 import regex
 
-#: How the byte-level encoders split text into pieces before pairing.
-PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+from scorewright.llm.segments import PIECES, byte_letters
+
+_PIECES = regex.compile(PIECES)
 #: Compiled transitions that are kept before compiling starts anew.
 MOST_TRANSITIONS = 3_000_000
 
 
-def byte_letters() -> dict[str, int]:
-    """The printable letter that byte-level vocabularies write for each byte."""
-    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    hidden = [b for b in range(256) if b not in shown]
-    return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
-
-
 class TokenCounter:
     """Counts tokens as the byte-pair vocabulary in a tokenizer's JSON file gives them."""
 
@@ -127,4 +121,4 @@ class TokenCounter:
         if self.special and any(s in text for s in self.special):
             total = len(self.special_pattern.findall(text))
             return total + sum(self.count(x.encode("utf-8", "surrogatepass")) for x in self.special_pattern.split(text) if x)
-        return sum(self.count_piece(p.encode("utf-8", "surrogatepass")) for p in PIECES.findall(text))
+        return sum(self.count_piece(p.encode("utf-8", "surrogatepass")) for p in _PIECES.findall(text))
