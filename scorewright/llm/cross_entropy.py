@@ -76,7 +76,7 @@ def _background(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.Record
     words, pairs = np.zeros(len(inventory.words) + 1, np.int64), np.zeros(len(inventory.pairs) + 1, np.int64)
     for batch in batches:
         data, offsets = flat_bytes(batch.column(0))
-        for low, high in row_slices(offsets, 4 << 20):
+        for low, high in row_slices(offsets, 1 << 20):
             w, p = inventory.count(data[offsets[low] : offsets[high]], offsets[low : high + 1] - offsets[low])
             words, pairs = words + w, pairs + p
     counts = np.concatenate((words, pairs))
@@ -88,7 +88,7 @@ def _scores(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatc
     inventory, *models = shared.value
     for batch in batches:
         data, offsets = flat_bytes(batch.column(1))
-        for low, high in row_slices(offsets, 4 << 20):
+        for low, high in row_slices(offsets, 1 << 20):
             words, bounds, pairs = inventory.read(data[offsets[low] : offsets[high]], offsets[low : high + 1] - offsets[low])
             counts, losses = np.diff(bounds), []
             before = np.append(len(inventory.words), words[:-1])

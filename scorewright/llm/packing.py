@@ -59,7 +59,7 @@ def _pieces(batches: Iterator[pa.RecordBatch], file: bytes, capacity: int) -> It
     for batch in batches:
         data, offsets = flat_bytes(batch.column(1))
         ids = batch.column(0).to_pylist()
-        for low, high in row_slices(offsets, 4 << 20):
+        for low, high in row_slices(offsets, 1 << 20):
             part, at = data[offsets[low] : offsets[high]], offsets[low : high + 1] - offsets[low]
             starts = segment_starts(part, at)
             values, which = encoder.of(part, starts) if len(starts) else ([], np.zeros(0, int))

@@ -20,7 +20,7 @@ TOKENIZER = "byte_bpe_50k.json"
 #: How the byte-level encoders split text into pieces before pairing.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Distinct segments that a worker remembers before it starts anew.
-REMEMBERED = 600_000
+REMEMBERED = 300_000
 
 
 def tokenizer_file(folder: str | None = None) -> bytes:

@@ -36,7 +36,7 @@ def _counts(batches: Iterator[pa.RecordBatch], file: bytes) -> Iterator[pa.Recor
     counter = _counter(file)
     for batch in batches:
         data, offsets = flat_bytes(batch.column(1))
-        for low, high in row_slices(offsets, 4 << 20):
+        for low, high in row_slices(offsets, 1 << 20):
             part, at = data[offsets[low] : offsets[high]], offsets[low : high + 1] - offsets[low]
             starts = segment_starts(part, at)
             scan = np.zeros(len(starts) + 1, np.int64)

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 BREAKS = np.zeros(256, bool)
 BREAKS[[9, 10, 11, 12, 13, 32]] = True
 
-_SEGMENT = 1 << 20
+_SEGMENT, _STEP = 1 << 20, 1 << 16
 _random = np.random.default_rng(20240229)
 _CODES = _random.integers(1, 2**64, 256, np.uint64) | np.uint64(1)
 _FOLDED = _CODES.copy()
@@ -29,7 +29,9 @@ def flat_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     """All texts as one byte array, and the offset where each starts (one more than texts); null is empty."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    column = pc.fill_null(column.cast(pa.large_binary()), b"")
+    column = column.cast(pa.large_binary())
+    if column.null_count:
+        column = pc.fill_null(column, b"")
     offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
     if not len(offsets):
         return np.zeros(0, np.uint8), np.zeros(1, np.int64)
@@ -57,7 +59,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first n powers of the hash base and of its inverse, modulo 2**64."""
     if len(_powers["up"]) < n:
-        size = 1 << (n - 1).bit_length()
+        size = -(-n // _STEP) * _STEP
         for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 2**64))):
             steps = np.full(size, base, np.uint64)
             steps[0] = 1
