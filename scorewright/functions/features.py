@@ -42,9 +42,10 @@ def credit_hist_months(earliest_cr_line: Column, issue_date: Column) -> Column:
 
 def emp_length_num(emp_length: Column) -> Column:
     """Years employed: '< 1 year' is 0, 'N years' is N, '10+ years' is 10; else NULL."""
-    years = F.regexp_extract(emp_length, r"^([0-9]+) years?$", 1)
+    years = F.regexp_extract(emp_length, r"^([0-9]+) years$", 1)
     return (
         F.when(emp_length == "< 1 year", F.lit(0))
+        .when(emp_length == "1 year", F.lit(1))
         .when(emp_length == "10+ years", F.lit(10))
         .when(years != "", years.cast("int"))
         .cast("int")

@@ -24,8 +24,11 @@ def _applications(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "loan_applications"))
 
 
-def validate_applications(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_applications(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Check every request; the invalid ones are also written, with their errors, to a reject table."""
     checked = A.validate(_applications(spark, data_dir))
+    rejects = checked.filter(~F.col("valid")).select("request_id", "application_id", "received_at", "errors")
+    rejects.write.parquet(os.path.join(job_dir(spark, "validate", output_dir), "rejects"))
     return checked.select("request_id", "application_id", "valid", "errors")
 
 

@@ -17,7 +17,7 @@ from ..operators import selection as SEL
 from ..operators import woe as W
 from ..operators.population import hash_unit, stratified_split
 from ..operators.scoring import CardScorer, points_table, score
-from ..schema import CATEGORICAL_COLUMNS, NUMERIC_CANDIDATES
+from ..schema import CATEGORICAL_COLUMNS, CONSUMED_BY_DERIVATION, NUMERIC_CANDIDATES, NUMERIC_COLUMNS
 from ..session import job_dir
 from ..sources.card import Card, Characteristic, Settings
 from . import loaders
@@ -43,9 +43,9 @@ def _train(features: DataFrame, salt: int = 16) -> DataFrame:
 
 
 def prebin_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pre-bins of every numeric candidate on the dev rows."""
-    dev = _dev(spark, data_dir).select("target", *NUMERIC_CANDIDATES).cache()
-    return B.prebin_counts(dev, NUMERIC_CANDIDATES)
+    """Pre-bins of every numeric field, raw and derived, on the dev rows."""
+    fields = [*NUMERIC_CANDIDATES, *(c for c in NUMERIC_COLUMNS if c in CONSUMED_BY_DERIVATION)]
+    return B.prebin_counts(_dev(spark, data_dir).select("target", *fields).cache(), fields)
 
 
 def monotonic_binning(spark: SparkSession, data_dir: str) -> DataFrame:

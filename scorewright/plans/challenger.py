@@ -189,7 +189,7 @@ def run_ablation(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def lift_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each variant's out-of-time Gini lift over the champion, its share of the
-    full model's lift, and the difference to the previous variant."""
+    full model's lift, and the differences to all other variants."""
     abl = {r["variant"]: r["oot_gini"] for r in _ablation(spark, data_dir).collect()}
     champ = _champion(spark, data_dir).filter(F.col("split") == "oot")
     cg = M.auc_gini(champ, [], "pd").collect()[0]["gini"]
@@ -200,10 +200,12 @@ def lift_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
         lift = abl[v] - cg if abl[v] is not None and cg is not None else None
         share = lift / full if lift is not None and full not in (None, 0) else None
         diff = abl[v] - abl[prev] if prev is not None and abl[v] is not None and abl[prev] is not None else None
-        rows.append((v, abl[v], cg, lift, share, prev, diff))
+        gains = {u: abl[v] - abl[u] for u in sorted(abl) if u != v and None not in (abl[u], abl[v])}
+        rows.append((v, abl[v], cg, lift, share, prev, diff, gains))
         prev = v
     return spark.createDataFrame(rows, "variant string, oot_gini double, champion_gini double, lift double, "
-                                       "share_of_full_lift double, previous string, gain_over_previous double")
+                                       "share_of_full_lift double, previous string, gain_over_previous double, "
+                                       "gain_over map<string,double>")
 
 
 def sample_params(rng: random.Random) -> dict:

@@ -43,8 +43,8 @@ class Characteristic:
 
     @property
     def reason(self) -> str:
-        """Text shown to a declined applicant, or the name when the text is blank."""
-        return self.reason_text if self.reason_text and self.reason_text.strip() else self.name
+        """Text shown to a declined applicant, or the name when there is no text."""
+        return self.reason_text or self.name
 
 
 @dataclass(frozen=True)

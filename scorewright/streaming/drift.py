@@ -34,7 +34,8 @@ def binned_applications(apps: DataFrame, card: Card) -> DataFrame:
 
 
 def application_bin_counts(apps: DataFrame, card: Card) -> DataFrame:
-    unique = apps.withColumn("__key", _dedup_key()).dropDuplicates(["__key", "submitted_at"])
+    # Invalid copies go first, so that none displaces a valid one.
+    unique = validate(apps).filter(F.col("valid")).drop("errors", "valid").withColumn("__key", _dedup_key()).dropDuplicates(["__key", "submitted_at"])
     binned = binned_applications(unique, card)
     return D.long_bins(binned, {ch.name: f"bin_{ch.name}" for ch in card.characteristics}, ["period"])
 
@@ -58,7 +59,10 @@ def start_application_drift_stream(spark: SparkSession, source: DataFrame, card:
     """Stream bin counts of incoming applications into ``sink_dir`` (one folder
     per batch id, so replays overwrite themselves); returns the query."""
     unique = (
-        source.withColumn("__key", _dedup_key())
+        validate(source)
+        .filter(F.col("valid"))
+        .drop("errors", "valid")
+        .withColumn("__key", _dedup_key())
         .withWatermark("submitted_at", dedup_horizon)
         .dropDuplicatesWithinWatermark(["__key", "submitted_at"])
     )

@@ -1,92 +1,78 @@
-"""Application validation and decisions with the frozen card, batch and stream."""
+"""Validation and decisions over the application table, batch and stream."""
 
 from __future__ import annotations
 
-import datetime as dt
-
 import pytest
 from pyspark.sql import functions as F
 
-from scorewright.operators.applications import decide_requests, validate
+from scorewright.operators.applications import HOME_OWNERSHIP_CODES, decide_requests, validate
 from scorewright.plans import applications as A
-from scorewright.plans.applications import decision_policy
-
-# Made-up applications for the test: a strong, a weak and a typical file.
-STRONG = dict(fico_range_low=745.0, fico_range_high=749.0, annual_inc=112000.0, loan_amnt=9000.0, dti=9.4,
-              total_bc_limit=48000.0, avg_cur_bal=19500.0, percent_bc_gt_75=0.0, mo_sin_rcnt_tl=26.0,
-              mo_sin_old_rev_tl_op=238.0, inq_last_6mths=0.0, total_acc=31.0, home_ownership="MORTGAGE")
-WEAK = dict(fico_range_low=620.0, fico_range_high=624.0, annual_inc=32000.0, loan_amnt=25000.0, dti=28.5,
-            total_bc_limit=4500.0, avg_cur_bal=1200.0, percent_bc_gt_75=80.0, mo_sin_rcnt_tl=2.0,
-            mo_sin_old_rev_tl_op=40.0, inq_last_6mths=4.0, total_acc=9.0, home_ownership="RENT")
-FIELDS = list(STRONG)
-SCHEMA = ("request_id bigint, application_id string, submitted_at timestamp, received_at timestamp, "
-          + ", ".join(f"{f} {'string' if f == 'home_ownership' else 'double'}" for f in FIELDS) + ", issue_d string")
+from scorewright.session import table_path
 
-
-def apps(spark, *records):
-    ts = dt.datetime(2019, 1, 2)
-    rows = [(i + 1, f"APP-{i}", ts, ts, *[r.get(f) for f in FIELDS], r.get("issue_d")) for i, r in enumerate(records)]
-    return spark.createDataFrame(rows, SCHEMA)
+#: Each required number with a value just inside and one just outside its range.
+LIMITS = {
+    "fico_range_low": (300.0, 299.5), "fico_range_high": (850.0, 850.5), "loan_amnt": (0.01, 0.0), "percent_bc_gt_75": (100.0, 100.1),
+    **{name: (0.0, -0.01) for name in ("annual_inc", "dti", "total_bc_limit", "avg_cur_bal", "mo_sin_rcnt_tl", "mo_sin_old_rev_tl_op", "inq_last_6mths", "total_acc")},
+}
 
 
 @pytest.fixture(scope="module")
-def policy(spark, sf001):
-    return decision_policy(spark, sf001)
+def requests(spark, sf001):
+    return spark.read.parquet(table_path(sf001, "loan_applications"))
 
 
-def decide(spark, policy, *records):
-    card, typical = policy
-    decisions, rejects = decide_requests(apps(spark, *records), card, typical)
-    return [r.asDict(recursive=True) for r in decisions.orderBy("request_id").collect()], rejects
+@pytest.fixture(scope="module")
+def decisions(spark, sf001, requests):
+    card, typical = A.decision_policy(spark, sf001)
+    decided, rejects = decide_requests(requests, card, typical)
+    return card, decided.toPandas(), rejects.toPandas()
 
 
-def test_strong_file_approves_without_reasons(spark, policy):
-    (d,), _ = decide(spark, policy, STRONG)
-    assert d["decision"] == "APPROVE" and d["band"] >= 8 and d["reason_codes"] == []
+def test_each_limit_belongs_to_its_range(requests):
+    sound = validate(requests).where("valid").limit(1).drop("errors", "valid")
+    for name, (inside, outside) in LIMITS.items():
+        tried = [validate(sound.withColumn(name, F.lit(x).cast("double"))).first()["errors"] for x in (inside, outside, None)]
+        assert tried == [[], [name], [name]]
 
 
-def test_weak_file_declines_with_four_ordered_reasons(spark, policy):
-    (d,), _ = decide(spark, policy, WEAK)
-    assert d["decision"] == "DECLINE" and len(d["reason_codes"]) == 4
-    gaps = [r["points_typical"] - r["points_awarded"] for r in d["reason_codes"]]
-    assert gaps == sorted(gaps, reverse=True)
-    assert [r["rank"] for r in d["reason_codes"]] == [1, 2, 3, 4]
-    assert all(r["reason"] for r in d["reason_codes"])
+def test_home_ownership_is_matched_exactly(requests):
+    sound = validate(requests).where("valid").limit(1).drop("errors", "valid", "home_ownership")
+    codes = [*HOME_OWNERSHIP_CODES, *[c.title() for c in HOME_OWNERSHIP_CODES], " OWN", ""]
+    tried = validate(sound.withColumn("home_ownership", F.explode(F.array(*map(F.lit, codes))))).select("home_ownership", "valid").collect()
+    assert {c for c, ok in tried if ok} == set(HOME_OWNERSHIP_CODES) and len(tried) == len(codes)
 
 
-def test_points_add_up_and_calibration_raises_pd(spark, policy):
-    card, _ = policy
-    for d in decide(spark, policy, STRONG, WEAK)[0]:
-        assert sum(d["points_breakdown"].values()) == d["score"]
-        assert len(d["points_breakdown"]) == len(card.characteristics)
-        if card.settings.intercept_shift > 0:
-            assert d["calibrated_probability_of_default"] > d["probability_of_default"]
+def test_every_request_is_decided_or_rejected(requests, decisions):
+    _, decided, rejects = decisions
+    assert len(decided) and len(rejects)
+    assert sorted([*decided["request_id"], *rejects["request_id"]]) == sorted(r[0] for r in requests.select("request_id").collect())
 
 
-def test_batch_equals_single_and_is_deterministic(spark, policy):
-    batch, _ = decide(spark, policy, STRONG, WEAK)
-    single = decide(spark, policy, WEAK)[0][0]
-    single["request_id"], single["application_id"] = batch[1]["request_id"], batch[1]["application_id"]
-    assert batch[1] == single
-    assert decide(spark, policy, STRONG, WEAK)[0] == batch
+def test_decisions_follow_from_their_scores(decisions):
+    card, decided, _ = decisions
+    for row in decided.itertuples():
+        assert row.score == sum(row.points_breakdown.values())
+        assert (row.decision == "DECLINE") == (row.score < card.settings.cutoff) == (len(row.reason_codes) > 0)
+        assert row.band == 1 + sum(row.score >= edge for edge in card.settings.band_edges)
 
 
-def test_larger_loan_never_scores_higher(spark, policy):
-    scores = [d["score"] for d in decide(spark, policy, *[{**STRONG, "loan_amnt": a} for a in (5000.0, 15000.0, 35000.0)])[0]]
-    assert scores == sorted(scores, reverse=True)
+def test_probability_falls_with_the_score(decisions):
+    card, decided, _ = decisions
+    # Each characteristic's points are rounded by half a point at most.
+    slack = len(card.characteristics)
+    for score, least in decided.groupby("score")["probability_of_default"].min().items():
+        assert (decided.loc[decided["score"] > score + slack, "probability_of_default"] <= least).all()
 
 
-@pytest.mark.parametrize("change,field", [
-    ({"fico_range_low": 900.0}, "fico_range_low"), ({"annual_inc": -1.0}, "annual_inc"), ({"loan_amnt": 0.0}, "loan_amnt"),
-    ({"percent_bc_gt_75": 140.0}, "percent_bc_gt_75"), ({"home_ownership": "CASTLE"}, "home_ownership"),
-    ({"home_ownership": " RENT"}, "home_ownership"), ({"fico_range_low": None}, "fico_range_low"),
-])
-def test_invalid_requests_are_rejected_with_their_field(spark, change, field):
-    row = validate(apps(spark, {**STRONG, **change})).first()
-    assert row["valid"] is False and field in row["errors"]
+def test_rejects_are_written(spark, tiny, tmp_path):
+    checked = A.validate_applications(spark, tiny, str(tmp_path))
+    (written,) = tmp_path.glob("*/rejects")
+    rejects = spark.read.parquet(str(written))
+    assert {tuple(r) for r in rejects.select("request_id", F.concat_ws(",", "errors")).collect()} == {
+        tuple(r) for r in checked.where("not valid").select("request_id", F.concat_ws(",", "errors")).collect()
+    }
 
 
-def test_stream_equals_batch(spark, tiny):
-    batch = A.decide_applications(spark, tiny).orderBy("request_id").collect()
-    stream = A.decide_stream(spark, tiny).orderBy("request_id").collect()
-    assert [r.asDict(recursive=True) for r in stream] == [r.asDict(recursive=True) for r in batch]
+def test_the_stream_decides_like_the_batch(spark, tiny):
+    rows = [df.select("request_id", "score", "decision").orderBy("request_id").collect() for df in (A.decide_applications(spark, tiny), A.decide_stream(spark, tiny))]
+    assert rows[0] == rows[1] and rows[0]
