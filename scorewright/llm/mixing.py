@@ -6,7 +6,7 @@ once by the highest quotients (target / 1, 3, 5, ...), which gives each shard a
 whole number of blocks. A shard then takes that many successive blocks from a
 seeded start, going round as often as its quota asks.
 
-Null texts count no words and are never taken. Null sources are one source.
+Texts without words, null ones too, are never taken. Null sources are one source.
 """
 
 from __future__ import annotations
@@ -89,7 +89,7 @@ def mix_sources(docs: DataFrame, block_words: int = 8, seed: int = 11) -> DataFr
     row = Window.partitionBy("shard").orderBy(chance, "doc_id").rowsBetween(Window.unboundedPreceding, -1)
     docs = docs.join(quotas, "shard").withColumn("at", F.coalesce(F.sum("size").over(row), F.lit(0)))
     extra = F.when(F.col("words") > 0, F.col("quota") % F.col("words")).otherwise(0)
-    docs = docs.withColumn("copies", F.when(F.col("words") > 0, F.floor(F.col("quota") / F.col("words"))).otherwise(0)).withColumn("end", F.col("begin") + extra)
+    docs = docs.withColumn("copies", F.when(F.col("size") > 0, F.floor(F.col("quota") / F.col("words"))).otherwise(0)).withColumn("end", F.col("begin") + extra)
 
     def part(low, high):
         """The overlap of the shard's words [low, high) with the document."""

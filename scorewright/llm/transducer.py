@@ -19,7 +19,7 @@ from scorewright.llm.segments import PIECES, byte_letters
 
 _PIECES = regex.compile(PIECES)
 #: Compiled transitions that are kept before compiling starts anew.
-MOST_TRANSITIONS = 3_000_000
+MOST_TRANSITIONS = 800_000
 
 
 class TokenCounter:
@@ -50,11 +50,10 @@ class TokenCounter:
                     nodes += 1
                 node = self.next_node[key]
             self.token_at[node] = number
-        self.stands = {}
         self._restart()
 
     def _restart(self) -> None:
-        self.states, self.known, self.steps = [(None, ())], {(None, ()): 0}, {}
+        self.states, self.known, self.steps, self.stands = [(None, ())], {(None, ()): 0}, {}, {}
 
     def _stand(self, left: int, right: int) -> bool:
         """Whether the encoder leaves two neighbouring tokens as they are.
