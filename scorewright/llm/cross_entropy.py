@@ -41,11 +41,13 @@ class Inventory:
     @classmethod
     def of(cls, texts: pa.Array) -> Inventory:
         data, offsets = flat_bytes(texts)
-        hashes = split_words(data, offsets, fold_case=True)[0]
-        words, counts = np.unique(hashes, return_counts=True)
+        parts = [(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]) for a, b in row_slices(offsets, 1 << 20)]
+        hashes = [split_words(*part, fold_case=True)[0] for part in parts]
+        words, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *hashes]), return_counts=True)
         found = cls(words[counts > 1], np.zeros(0, np.int64))
-        _, _, pairs = found.read(data, offsets, look_up=False)
-        found.pairs = np.unique(pairs[pairs >= 0])
+        pairs = [np.unique(found.read(*part, look_up=False)[2]) for part in parts]
+        found.pairs = np.unique(np.concatenate([found.pairs, *pairs]))
+        found.pairs = found.pairs[found.pairs >= 0]
         return found
 
     def read(self, data: np.ndarray, offsets: np.ndarray, look_up: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -58,8 +60,13 @@ class Inventory:
         return words, bounds, _find(self.pairs, pairs) if look_up else pairs
 
     def count(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        words, _, pairs = self.read(data, offsets)
-        return np.bincount(words, minlength=len(self.words) + 1), np.bincount(pairs, minlength=len(self.pairs) + 1)
+        """How often the texts hold each word and each pair; one more entry counts all others."""
+        words, pairs = np.zeros(len(self.words) + 1, np.int64), np.zeros(len(self.pairs) + 1, np.int64)
+        for low, high in row_slices(offsets, 1 << 20):
+            found, _, ends = self.read(data[offsets[low] : offsets[high]], offsets[low : high + 1] - offsets[low])
+            words += np.bincount(found, minlength=len(words))
+            pairs += np.bincount(ends, minlength=len(pairs))
+        return words, pairs
 
     def losses(self, words: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """A model from counts: loss of each known pair, back-off loss after each word, and loss of each word alone."""
@@ -68,7 +75,7 @@ class Inventory:
         total = np.maximum(words, 1.0)
         kept = np.maximum(pairs[:-1] - DISCOUNT, 0) / total[left]
         rest = np.maximum(1 - np.bincount(left, kept, minlength=len(words)), 1e-6)
-        return -np.log(kept + rest[left] * alone[right]), -np.log(rest), -np.log(alone)
+        return tuple(-np.log(x).astype(np.float32) for x in (kept + rest[left] * alone[right], rest, alone))
 
 
 def _background(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
@@ -76,9 +83,8 @@ def _background(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.Record
     words, pairs = np.zeros(len(inventory.words) + 1, np.int64), np.zeros(len(inventory.pairs) + 1, np.int64)
     for batch in batches:
         data, offsets = flat_bytes(batch.column(0))
-        for low, high in row_slices(offsets, 1 << 20):
-            w, p = inventory.count(data[offsets[low] : offsets[high]], offsets[low : high + 1] - offsets[low])
-            words, pairs = words + w, pairs + p
+        found = inventory.count(data, offsets)
+        words, pairs = words + found[0], pairs + found[1]
     counts = np.concatenate((words, pairs))
     seen = np.flatnonzero(counts)
     yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], names=["entry", "n"])
@@ -98,7 +104,7 @@ def _scores(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatc
                 loss = np.where(first, 0, rest[before]) + alone[words]
                 there = pairs < len(inventory.pairs)
                 loss[there] = known[pairs[there]]
-                losses.append(np.diff(np.concatenate(([0.0], np.cumsum(loss)))[bounds]) / np.maximum(counts, 1))
+                losses.append(np.diff(np.concatenate(([0.0], np.cumsum(loss, dtype=np.float64)))[bounds]) / np.maximum(counts, 1))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0)[low:high], pa.array(counts), *map(pa.array, losses), pa.array(losses[0] - losses[1])],
                 names=["doc_id", "n_words", "target_loss", "background_loss", "score"],
@@ -118,6 +124,7 @@ def score_likeness(docs: DataFrame, target: list[str]) -> DataFrame:
     counts = docs.select("text").mapInArrow(lambda it: _background(it, shared), "entry long, n long")
     # As many rows at most as the inventory has entries.
     counts = counts.groupBy("entry").agg(F.sum("n").alias("n")).toPandas()
+    shared.unpersist()
     whole = np.zeros(len(inventory.words) + len(inventory.pairs) + 2)
     whole[counts["entry"].to_numpy(np.int64)] = counts["n"].to_numpy()
     background = inventory.losses(*np.split(whole, [len(inventory.words) + 1]))
