@@ -123,10 +123,10 @@ def score_likeness(docs: DataFrame, target: list[str]) -> DataFrame:
     shared = context.broadcast(inventory)
     counts = docs.select("text").mapInArrow(lambda it: _background(it, shared), "entry long, n long")
     # As many rows at most as the inventory has entries.
-    counts = counts.groupBy("entry").agg(F.sum("n").alias("n")).toPandas()
+    counts = counts.groupBy("entry").agg(F.sum("n").alias("n")).toArrow()
     shared.unpersist()
     whole = np.zeros(len(inventory.words) + len(inventory.pairs) + 2)
-    whole[counts["entry"].to_numpy(np.int64)] = counts["n"].to_numpy()
+    whole[counts["entry"].to_numpy()] = counts["n"].to_numpy()
     background = inventory.losses(*np.split(whole, [len(inventory.words) + 1]))
     models = context.broadcast((inventory, inventory.losses(*inventory.count(*flat_bytes(texts))), background))
     columns = "doc_id long, n_words long, target_loss double, background_loss double, score double"
