@@ -37,7 +37,7 @@ def modelling_frame(spark: SparkSession, data_dir: str, numeric: list[str] | Non
 
 
 def _fit(frame: DataFrame, numeric: list[str], categorical: list[str], params: dict | None = None,
-         max_iter: int = 60):
+         max_iter: int = 3000):
     train_fit = frame.filter(F.col("split") == "train_fit")
     val = frame.filter(F.col("split") == "val")
     return CH.fit_challenger(train_fit, val, numeric, categorical, params, max_iter)
@@ -224,21 +224,24 @@ def _search(spark: SparkSession, data_dir: str, trials: int, seed: int, parallel
     frame = modelling_frame(spark, data_dir).cache()
     rng = random.Random(seed)
     params = [dict(CH.BASELINE_PARAMS)] + [sample_params(rng) for _ in range(trials - 1)]
-    val = frame.filter(F.col("split") == "val")
+    train_fit, val = (frame.filter(F.col("split") == s) for s in ("train_fit", "val"))
+    prep = CH.fit_features(train_fit, NUMERIC_CANDIDATES, CATEGORICAL_COLUMNS)
+    fitting = CH.fitting_rows(prep, train_fit, val).cache()
 
     def run(i_p):
         i, p = i_p
-        model, best = _fit(frame, NUMERIC_CANDIDATES, CATEGORICAL_COLUMNS, p, max_iter)
+        model, best = CH.fit_trees(fitting, prep, p, max_iter)
         auc = M.auc_gini(CH.predict(model, val), [], "pd").collect()[0]["auc"]
         return i, p, best, auc, model
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         results = sorted(pool.map(run, enumerate(params)), key=lambda r: r[0])
+    fitting.unpersist()
     return frame, results
 
 
 def tune_challenger(spark: SparkSession, data_dir: str, trials: int = 50, seed: int = 7, parallelism: int = 8,
-                    max_iter: int = 60) -> DataFrame:
+                    max_iter: int = 3000) -> DataFrame:
     """Whole job: random search over the boosted-tree parameters, baseline first,
     maximising validation AUC; trial table with the running best."""
     _, results = _search(spark, data_dir, trials, seed, parallelism, max_iter)
@@ -255,7 +258,7 @@ def tune_challenger(spark: SparkSession, data_dir: str, trials: int = 50, seed:
 
 
 def tuning_comparison(spark: SparkSession, data_dir: str, trials: int = 50, seed: int = 7,
-                      parallelism: int = 8, max_iter: int = 60) -> DataFrame:
+                      parallelism: int = 8, max_iter: int = 3000) -> DataFrame:
     """Baseline against the tuned challenger on train, validation, test and out-of-time."""
     frame, results = _search(spark, data_dir, trials, seed, parallelism, max_iter)
     baseline = results[0][4]
@@ -275,7 +278,7 @@ def tuning_comparison(spark: SparkSession, data_dir: str, trials: int = 50, seed
     )
 
 
-def run_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None, trials: int = 10,
+def run_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None, trials: int = 50,
                 run_id: str | None = None) -> DataFrame:
     """Whole job: one long metrics log of the champion, the challenger, the
     ablation variants, the parameter-search trials and score drift, each under

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from scorewright.operators.logit import fit_logit
 from scorewright.operators import binning as B
 from scorewright.operators import challenger as CH
 from scorewright.operators import drift as D
@@ -135,7 +136,9 @@ def test_tree_attributions_add_up_to_the_log_odds(spark):
     df = spark.createDataFrame(rows, "id string, x double, c string, z double").withColumn(
         "target", ((F.col("x") > 25) | (F.col("c") == "C")).cast("int"))
     prepared = CH.prepare(df, ["x", "z"], ["c"], ["id", "target"])
-    model = CH.build_pipeline(["x", "z"], ["c"], {"maxDepth": 3, "stepSize": 0.3}, 5).fit(CH.with_label(prepared))
+    model, trees = CH.fit_challenger(prepared.where("id % 4 > 0"), prepared.where("id % 4 = 0"), ["x", "z"], ["c"],
+                                     {"maxDepth": 3, "stepSize": 0.3}, 5)
+    assert 1 <= trees <= 5
     shap = CH.tree_shap(model, prepared, "id", tempfile.mkdtemp(prefix="shap-test-"))
     per_id = shap.groupBy("id").agg((F.sum("shap") + F.first("base_log_odds")).alias("total"))
     raw = model.transform(prepared).select("id", F.element_at(
@@ -144,3 +147,9 @@ def test_tree_attributions_add_up_to_the_log_odds(spark):
     assert len(joined) == 600
     for r in joined:
         assert r["total"] == pytest.approx(2 * r["m"], abs=1e-9)
+
+
+def test_separated_classes_have_no_fit(spark):
+    rows = [(float(i), int(i >= 20)) for i in range(40)]
+    with pytest.raises(ValueError, match="no finite maximum"):
+        fit_logit(spark.createDataFrame(rows, "x double, target int"), ["x"])
