@@ -58,8 +58,11 @@ def decide_applications(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def decide_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Applications decided as a file stream (run to the end of the available
-    input), with rejects split off; returns every decision written."""
-    out = job_dir(spark, "decision_stream", output_dir)
+    input), with rejects split off; returns every decision written.
+
+    A later run with the same ``output_dir`` takes up where the last one
+    stopped; without it, each run starts anew in a folder of its own."""
+    out = output_dir or job_dir(spark, "decision_stream")
     card, typical = decision_policy(spark, data_dir)
     path = table_path(data_dir, "loan_applications")
     schema = spark.read.parquet(path).schema

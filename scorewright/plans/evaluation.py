@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..operators import metrics as M
 from ..session import job_dir
+from ..sources.reports import write_table
 from . import loaders
 
 _EVAL_COLS = ["split", "target", "pd", "model_score", "card_score", "sub_grade"]
@@ -37,8 +38,10 @@ def ks_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def performance_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.performance_table(_labelled_scores(spark, data_dir), ["split"])
+def performance_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Performance of the card per labelled split, written as the report ``performance``."""
+    out = job_dir(spark, "performance", output_dir)
+    return spark.read.parquet(write_table(M.performance_table(_labelled_scores(spark, data_dir), ["split"]), out, "performance"))
 
 
 def _bands(scored: DataFrame, reference: str) -> DataFrame:

@@ -16,7 +16,7 @@ from ..operators import selection as SEL
 from ..operators import woe as W
 from ..session import job_dir
 from ..sources.card import Card, load_card
-from ..sources.reports import save_bundle
+from ..sources.reports import save_bundle, write_table
 from . import loaders
 from .scorecard import _categorical, _woe_full
 
@@ -173,10 +173,14 @@ def _recalibration(oot: DataFrame, shift: float) -> tuple[DataFrame, DataFrame]:
     return report, curves.withColumnRenamed("split", "stage")
 
 
-def recalibration_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def recalibration_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Out-of-time calibration before and after the intercept shift; the curves by
+    decile of PD are written as ``calibration_curves``."""
     oot = _oot_scores(spark, data_dir).cache()
     shift, _, _ = C.fit_intercept_shift(oot)
-    return _recalibration(oot, shift)[0]
+    report, curves = _recalibration(oot, shift)
+    write_table(curves, job_dir(spark, "recalibration", output_dir), "calibration_curves")
+    return report
 
 
 def _lift(spark: SparkSession, data_dir: str) -> DataFrame:

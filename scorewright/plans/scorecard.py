@@ -13,6 +13,7 @@ from ..operators import woe as W
 from ..operators.cumulative import exact_percentiles
 from ..session import job_dir
 from ..sources.card import Card, load_card
+from ..sources.reports import save_bundle
 from . import loaders
 
 SCORE_COLUMNS = ["id", "split", "target", "vintage", "pd", "model_score", "card_score"]
@@ -88,9 +89,11 @@ def iv_screen(spark: SparkSession, data_dir: str, min_iv: float = 0.02, max_iv:
     return W.iv_screen(iv_summary(spark, data_dir), min_iv, max_iv, force_keep)
 
 
-def points_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw and rounded points of every card attribute."""
-    return S.points_table(spark, load_card(spark, data_dir))
+def points_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Raw and rounded points of every card attribute; the card is saved with its scaling as ``card``."""
+    card = load_card(spark, data_dir)
+    save_bundle(spark, card, os.path.join(job_dir(spark, "points", output_dir), "card"))
+    return S.points_table(spark, card)
 
 
 def points_spread(spark: SparkSession, data_dir: str) -> DataFrame:

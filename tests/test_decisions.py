@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -76,3 +78,18 @@ def test_rejects_are_written(spark, tiny, tmp_path):
 def test_the_stream_decides_like_the_batch(spark, tiny):
     rows = [df.select("request_id", "score", "decision").orderBy("request_id").collect() for df in (A.decide_applications(spark, tiny), A.decide_stream(spark, tiny))]
     assert rows[0] == rows[1] and rows[0]
+
+
+def test_a_restarted_stream_decides_each_request_once(spark, tiny, tmp_path):
+    data, out = tmp_path / "data", str(tmp_path / "out")
+    data.mkdir()
+    for table in Path(tiny).glob("*.parquet"):
+        if table.name != "loan_applications.parquet":
+            (data / table.name).symlink_to(table)
+    requests = spark.read.parquet(table_path(tiny, "loan_applications"))
+    decided = []
+    for half in (0, 1):
+        requests.where(F.abs(F.hash("request_id")) % 2 == half).coalesce(1).write.mode("append").parquet(table_path(str(data), "loan_applications"))
+        decided.append(sorted(r[0] for r in A.decide_stream(spark, str(data), out).select("request_id").collect()))
+    assert 0 < len(decided[0]) < len(decided[1])
+    assert decided[1] == sorted(r[0] for r in A.decide_applications(spark, tiny).select("request_id").collect())
