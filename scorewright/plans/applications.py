@@ -15,7 +15,13 @@ from ..session import job_dir, table_path
 from ..sources.card import Card, load_card
 from ..sources.extract import scan_extract
 from ..streaming.decide import application_stream, start_decision_stream
-from ..streaming.drift import application_bin_counts, baseline_bin_counts, drift_from_counts
+from ..streaming.drift import (
+    application_bin_counts,
+    baseline_bin_counts,
+    binned_applications,
+    drift_from_counts,
+    start_application_drift_stream,
+)
 from . import loaders
 from .reasons import _policy
 
@@ -118,12 +124,27 @@ def application_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """PSI of incoming applications' card characteristics per submission month
     against development accounts (batch form of the application drift stream)."""
     card = load_card(spark, data_dir)
-    apps = _applications(spark, data_dir)
-    counts = application_bin_counts(apps, card)
+    counts = application_bin_counts(binned_applications(_applications(spark, data_dir), card), card)
     base = baseline_bin_counts(loaders.features(spark, data_dir), card)
     return drift_from_counts(counts, base)
 
 
+def application_drift_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The same drift table, with applications taken in as a file stream (run to
+    the end of the available input).
+
+    A later run with the same ``output_dir`` adds the files that came since;
+    without it, each run starts anew in a folder of its own."""
+    out = output_dir or job_dir(spark, "drift_stream")
+    card = load_card(spark, data_dir)
+    path = table_path(data_dir, "loan_applications")
+    source = application_stream(spark, path, spark.read.parquet(path).schema)
+    sink = os.path.join(out, "binned")
+    start_application_drift_stream(source, card, sink, os.path.join(out, "checkpoint")).awaitTermination()
+    counts = application_bin_counts(spark.read.parquet(sink), card)
+    return drift_from_counts(counts, baseline_bin_counts(loaders.features(spark, data_dir), card))
+
+
 # Reference SQL (DuckDB) stating what each query above returns.
 def _fail_sql(name: str, lo: float | None, hi: float | None) -> str:
     conds = [f"{name} IS NULL", f"isnan({name})"]

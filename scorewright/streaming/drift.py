@@ -3,16 +3,16 @@
 Valid applications are binned with the frozen card and counted per
 characteristic, submission month (event time, so late arrivals count in their
 own month) and bin. A resubmitted payload (same non-NULL application id and
-submission time) counts once. The stream keeps only the de-duplication state,
-bounded by a watermark on the submission time; counts from every batch are
-appended to a table from which PSI against the development accounts follows.
+submission time) counts once. The stream keeps no state: every batch appends its
+binned requests to a table, and repeats go when that table is counted, however
+late they or the first copy arrive.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators import drift as D
@@ -27,17 +27,17 @@ def _dedup_key():
 
 
 def binned_applications(apps: DataFrame, card: Card) -> DataFrame:
-    """Valid requests with their submission month and card bin numbers."""
-    valid = validate(apps).filter(F.col("valid"))
-    conformed = conform(valid, carry=("submitted_at",))
-    return conformed.select(F.date_format("submitted_at", "yyyy-MM").alias("period"), *bin_columns(card))
+    """Valid requests with what tells repeats apart, and their card bin numbers."""
+    valid = validate(apps).filter(F.col("valid")).withColumn("payload", _dedup_key())
+    conformed = conform(valid, carry=("payload", "submitted_at"))
+    return conformed.select("request_id", "payload", "submitted_at", *bin_columns(card))
 
 
-def application_bin_counts(apps: DataFrame, card: Card) -> DataFrame:
-    # Invalid copies go first, so that none displaces a valid one.
-    unique = validate(apps).filter(F.col("valid")).drop("errors", "valid").withColumn("__key", _dedup_key()).dropDuplicates(["__key", "submitted_at"])
-    binned = binned_applications(unique, card)
-    return D.long_bins(binned, {ch.name: f"bin_{ch.name}" for ch in card.characteristics}, ["period"])
+def application_bin_counts(binned: DataFrame, card: Card) -> DataFrame:
+    """Counts per month, characteristic and bin; of repeats, the lowest request id counts."""
+    bins = {ch.name: f"bin_{ch.name}" for ch in card.characteristics}
+    first = binned.groupBy("payload", "submitted_at").agg(F.min(F.struct("request_id", *bins.values())).alias("first"))
+    return D.long_bins(first.select(F.date_format("submitted_at", "yyyy-MM").alias("period"), "first.*"), bins, ["period"])
 
 
 def baseline_bin_counts(features: DataFrame, card: Card, split: str = "dev") -> DataFrame:
@@ -54,24 +54,14 @@ def drift_from_counts(counts: DataFrame, baseline: DataFrame) -> DataFrame:
     )
 
 
-def start_application_drift_stream(spark: SparkSession, source: DataFrame, card: Card, sink_dir: str,
-                                   checkpoint_dir: str, dedup_horizon: str = "7 days", available_now: bool = True):
-    """Stream bin counts of incoming applications into ``sink_dir`` (one folder
-    per batch id, so replays overwrite themselves); returns the query."""
-    unique = (
-        validate(source)
-        .filter(F.col("valid"))
-        .drop("errors", "valid")
-        .withColumn("__key", _dedup_key())
-        .withWatermark("submitted_at", dedup_horizon)
-        .dropDuplicatesWithinWatermark(["__key", "submitted_at"])
-    )
+def start_application_drift_stream(source: DataFrame, card: Card, sink_dir: str, checkpoint_dir: str,
+                                   available_now: bool = True):
+    """Stream binned applications into ``sink_dir`` (one folder per batch id, so
+    replays overwrite themselves); returns the query."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        binned = binned_applications(batch, card)
-        counts = D.long_bins(binned, {ch.name: f"bin_{ch.name}" for ch in card.characteristics}, ["period"])
-        counts.write.mode("overwrite").parquet(os.path.join(sink_dir, f"batch={batch_id}"))
+        binned_applications(batch, card).write.mode("overwrite").parquet(os.path.join(sink_dir, f"batch={batch_id}"))
 
-    writer = unique.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
+    writer = source.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
