@@ -7,6 +7,7 @@ import os
 import random
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,15 +44,42 @@ def _fit(frame: DataFrame, numeric: list[str], categorical: list[str], params: d
     return CH.fit_challenger(train_fit, val, numeric, categorical, params, max_iter)
 
 
-def _challenger(spark: SparkSession, data_dir: str):
+def tuned_params(trials: DataFrame) -> dict:
+    """Tree parameters of the best trial in a table of ``tune_challenger``."""
+    best = trials.orderBy(F.col("val_auc").desc_nulls_last(), "trial").first()
+    return {
+        "maxDepth": best["max_depth"],
+        "stepSize": best["step_size"],
+        "subsamplingRate": best["subsampling_rate"],
+        "featureSubsetStrategy": best["feature_subset"],
+        "minInstancesPerNode": best["min_instances_per_node"],
+        "minInfoGain": best["min_info_gain"],
+    }
+
+
+def _saved_params(spark: SparkSession, trials_dir: str | None) -> dict | None:
+    return tuned_params(spark.read.parquet(trials_dir)) if trials_dir else None
+
+
+def _challenger(spark: SparkSession, data_dir: str, model_dir: str | None = None):
+    """The modelling rows and the challenger: the one saved in ``model_dir`` if given, else a new fit."""
     frame = modelling_frame(spark, data_dir).cache()
-    model, best = _fit(frame, NUMERIC_CANDIDATES, CATEGORICAL_COLUMNS)
-    return frame, model, best
+    if model_dir:
+        return frame, PipelineModel.load(model_dir)
+    return frame, _fit(frame, NUMERIC_CANDIDATES, CATEGORICAL_COLUMNS)[0]
 
 
-def challenger_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Challenger probability of default for every account of every split."""
-    frame, model, _ = _challenger(spark, data_dir)
+def challenger_fit(spark: SparkSession, data_dir: str, save_to: str | None = None,
+                   trials_dir: str | None = None) -> DataFrame:
+    """Challenger probability of default for every account of every split.
+
+    With ``trials_dir``, a trial table that ``tune_challenger`` saved, the best
+    trial's parameters are used. The model is saved to ``save_to`` if given;
+    the queries below take that folder as ``model_dir`` instead of fitting anew."""
+    frame = modelling_frame(spark, data_dir).cache()
+    model, _ = _fit(frame, NUMERIC_CANDIDATES, CATEGORICAL_COLUMNS, _saved_params(spark, trials_dir))
+    if save_to:
+        model.save(save_to)
     return CH.predict(model, frame).select("id", "split", "target", "pd")
 
 
@@ -80,16 +108,17 @@ def _comparison(champ: DataFrame, chal: DataFrame) -> DataFrame:
     )
 
 
-def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_comparison(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Champion against challenger on the same rows per split."""
-    frame, model, _ = _challenger(spark, data_dir)
+    frame, model = _challenger(spark, data_dir, model_dir)
     chal = CH.predict(model, frame).select("id", "split", "target", "pd")
     return _comparison(_champion(spark, data_dir), chal)
 
 
-def tree_shap(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def tree_shap(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+              model_dir: str | None = None) -> DataFrame:
     """Per out-of-time account and feature, the challenger's log-odds attribution."""
-    frame, model, _ = _challenger(spark, data_dir)
+    frame, model = _challenger(spark, data_dir, model_dir)
     work = job_dir(spark, "tree_shap", output_dir)
     return CH.tree_shap(model, frame.filter(F.col("split") == "oot"), "id", work)
 
@@ -98,17 +127,17 @@ def _importance(shap: DataFrame) -> DataFrame:
     return shap.groupBy("feature").agg(F.avg(F.abs("shap")).alias("mean_abs_shap"))
 
 
-def shap_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def shap_importance(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Mean absolute attribution per feature, largest first."""
-    imp = _importance(tree_shap(spark, data_dir))
+    imp = _importance(tree_shap(spark, data_dir, model_dir=model_dir))
     return imp.orderBy(F.col("mean_abs_shap").desc(), "feature")
 
 
-def importance_overlap(spark: SparkSession, data_dir: str, top: int = 15) -> DataFrame:
+def importance_overlap(spark: SparkSession, data_dir: str, top: int = 15, model_dir: str | None = None) -> DataFrame:
     """The challenger's top features, whether each is on the card, and the card's
     share of all attribution."""
     card = load_card(spark, data_dir)
-    rows = _importance(tree_shap(spark, data_dir)).collect()
+    rows = _importance(tree_shap(spark, data_dir, model_dir=model_dir)).collect()
     total = sum(r["mean_abs_shap"] for r in rows) or float("nan")
     ranked = sorted(rows, key=lambda r: (-r["mean_abs_shap"], r["feature"]))
     on_card = set(card.names)
@@ -119,10 +148,10 @@ def importance_overlap(spark: SparkSession, data_dir: str, top: int = 15) -> Dat
                                       "card_share double")
 
 
-def shap_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+def shap_reasons(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Top four card characteristics per declined out-of-time account by absolute attribution."""
     card = load_card(spark, data_dir)
-    shap = tree_shap(spark, data_dir)
+    shap = tree_shap(spark, data_dir, model_dir=model_dir)
     return _shap_reasons(spark, data_dir, card, shap)
 
 
@@ -141,14 +170,14 @@ def _shap_reasons(spark, data_dir, card, shap: DataFrame) -> DataFrame:
     )
 
 
-def reason_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def reason_agreement(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Overlap of the deployed card reasons with attribution reasons, over all declines."""
     card = load_card(spark, data_dir)
     oot = loaders.scored(spark, data_dir, card, keep=KEEP).filter(F.col("split") == "oot").cache()
     typical = R.typical_points(oot, card, card.settings.cutoff)
     declined = oot.filter(F.col("card_score") < F.lit(card.settings.cutoff))
     card_codes = R.reasons(declined, card, typical, "double")
-    shap_codes = _shap_reasons(spark, data_dir, card, tree_shap(spark, data_dir))
+    shap_codes = _shap_reasons(spark, data_dir, card, tree_shap(spark, data_dir, model_dir=model_dir))
     return R.reason_agreement(card_codes, shap_codes)
 
 
@@ -167,12 +196,12 @@ def ablation_variants(card_names: list[str]) -> dict[str, tuple[list[str], list[
     }
 
 
-def _ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+def _ablation(spark: SparkSession, data_dir: str, params: dict | None = None) -> DataFrame:
     card = load_card(spark, data_dir)
     frame = modelling_frame(spark, data_dir).cache()
     rows = []
     for label, (num, cat) in ablation_variants(card.names).items():
-        model, best = _fit(frame, num, cat)
+        model, best = _fit(frame, num, cat, params)
         pred = CH.predict(model, frame.filter(F.col("split").isin("test", "oot"))).select("split", "target", "pd")
         g = {r["split"]: r["gini"] for r in M.auc_gini(pred, ["split"], "pd").collect()}
         rows.append((label, len(num) + len(cat), best, g.get("test"), g.get("oot")))
@@ -180,17 +209,20 @@ def _ablation(spark: SparkSession, data_dir: str) -> DataFrame:
                                        "oot_gini double")
 
 
-def run_ablation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Whole job: refit on five feature subsets with the same rows and parameters."""
+def run_ablation(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                 trials_dir: str | None = None) -> DataFrame:
+    """Whole job: refit on five feature subsets with the same rows and parameters
+    (those of the best trial in ``trials_dir`` if given)."""
     out = job_dir(spark, "ablation", output_dir)
-    _ablation(spark, data_dir).write.parquet(os.path.join(out, "ablation"))
+    _ablation(spark, data_dir, _saved_params(spark, trials_dir)).write.parquet(os.path.join(out, "ablation"))
     return spark.read.parquet(os.path.join(out, "ablation"))
 
 
-def lift_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def lift_attribution(spark: SparkSession, data_dir: str, trials_dir: str | None = None) -> DataFrame:
     """Each variant's out-of-time Gini lift over the champion, its share of the
     full model's lift, and the differences to all other variants."""
-    abl = {r["variant"]: r["oot_gini"] for r in _ablation(spark, data_dir).collect()}
+    variants = _ablation(spark, data_dir, _saved_params(spark, trials_dir)).collect()
+    abl = {r["variant"]: r["oot_gini"] for r in variants}
     champ = _champion(spark, data_dir).filter(F.col("split") == "oot")
     cg = M.auc_gini(champ, [], "pd").collect()[0]["gini"]
     full = abl["A"] - cg if abl.get("A") is not None and cg is not None else None
@@ -241,9 +273,10 @@ def _search(spark: SparkSession, data_dir: str, trials: int, seed: int, parallel
 
 
 def tune_challenger(spark: SparkSession, data_dir: str, trials: int = 50, seed: int = 7, parallelism: int = 8,
-                    max_iter: int = 3000) -> DataFrame:
+                    max_iter: int = 3000, save_to: str | None = None) -> DataFrame:
     """Whole job: random search over the boosted-tree parameters, baseline first,
-    maximising validation AUC; trial table with the running best."""
+    maximising validation AUC; trial table with the running best, also written
+    to ``save_to`` if given, for later fits to use."""
     _, results = _search(spark, data_dir, trials, seed, parallelism, max_iter)
     rows = []
     best = -math.inf
@@ -251,10 +284,13 @@ def tune_challenger(spark: SparkSession, data_dir: str, trials: int = 50, seed:
         best = max(best, auc if auc is not None else -math.inf)
         rows.append((i, p["maxDepth"], float(p["stepSize"]), float(p["subsamplingRate"]), str(p["featureSubsetStrategy"]),
                      int(p["minInstancesPerNode"]), float(p["minInfoGain"]), it, auc, best))
-    return spark.createDataFrame(
+    table = spark.createDataFrame(
         rows, "trial int, max_depth int, step_size double, subsampling_rate double, feature_subset string, "
               "min_instances_per_node int, min_info_gain double, best_iteration int, val_auc double, running_best double",
     )
+    if save_to:
+        table.write.parquet(save_to)
+    return table
 
 
 def tuning_comparison(spark: SparkSession, data_dir: str, trials: int = 50, seed: int = 7,
@@ -303,12 +339,13 @@ def run_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
     champ_perf = M.performance_table(
         loaders.labelled(loaders.scored(spark, data_dir, card, keep=KEEP)), ["split"])
+    trial_rows = tune_challenger(spark, data_dir, trials=trials)
+    params = tuned_params(trial_rows)
     frame = modelling_frame(spark, data_dir).cache()
-    model, best = _fit(frame, NUMERIC_CANDIDATES, CATEGORICAL_COLUMNS)
+    model, _ = _fit(frame, NUMERIC_CANDIDATES, CATEGORICAL_COLUMNS, params)
     chal = CH.predict(model, frame).select("id", "split", "target", "pd")
     comparison = _comparison(_champion(spark, data_dir), chal)
-    ablation = _ablation(spark, data_dir)
-    trial_rows = tune_challenger(spark, data_dir, trials=trials)
+    ablation = _ablation(spark, data_dir, params)
     drift = _score_psi(_periods(spark, data_dir, card), card.settings.cutoff)
     parts = [
         long(champ_perf, "champion", None, ["split"], ["n", "bad_rate", "auc", "gini", "ks", "brier", "mean_pd"]),
