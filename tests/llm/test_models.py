@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scorewright.llm.compression import document_quality
-from scorewright.llm.cross_entropy import score_likeness
+from scorewright.llm.cross_entropy import document_likeness, score_likeness
 from scorewright.llm.nearest import nearest_rows
 
 
@@ -29,6 +29,17 @@ def test_likeness_prefers_the_target(spark):
     assert found[1] < 0 < found[2] and found[3] == found[4] == 0
 
 
+def test_likeness_knows_the_words_of_every_target_text(spark, tmp_path):
+    # Made up: 4000 good texts, each of two with words of their own, and as many others.
+    text = lambda kind, i: " ".join(f"{kind}{i // 2}x{j}" for j in range(6))
+    rows = [(2 * i + k, text("ab"[k], i)) for i in range(4000) for k in (0, 1)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    labels = spark.createDataFrame([(i, 1 - i % 2, 0) for i, _ in rows], "doc_id long, quality int, toxic int")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    found = {r.doc_id: r.score for r in document_likeness(spark, str(tmp_path)).collect()}
+    assert len(found) == len(rows) and all((score < 0) == (i % 2 == 0) for i, score in found.items())
+
+
 @pytest.mark.parametrize("count, high", [(700, 3), (9000, 200), (4, 9)])
 def test_neighbours_equal_brute_force(spark, count, high):
     rows = np.random.default_rng(count).integers(-high, high, (count, 5))
