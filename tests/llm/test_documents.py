@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -103,6 +104,16 @@ def test_rule_figures(docs, texts):
     assert all(r.base_failed == (r.n_words < 50 or 2 * r.n_repeat_words > r.n_words) and not (r.kept and r.base_failed) for r in found)
 
 
+def test_source_code_is_kept_and_symbol_junk_is_not(spark):
+    # Made up: plain sentences, formulas with a few symbols, and words with symbols stuck to them.
+    chance = random.Random(3)
+    word = lambda: chance.choice(["ri", "co", "to", "se", "ma", "wi"]) + chance.choice(["ver", "unt", "tal", "ven", "ket", "dow"])
+    end = {0: lambda: "", 1: lambda: chance.choice([*[""] * 15, " *", " <", " &"]), 2: lambda: "$$$"}
+    rows = [(i, " ".join(word() + end[max(0, i % 10 - 7)]() for _ in range(200)), "en") for i in range(300)]
+    found = {r.doc_id: r.kept for r in judge_texts(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert found == {i: i % 10 < 9 for i in range(300)}
+
+
 def test_kneser_ney_probabilities_sum_to_one():
     chance = np.random.default_rng(1)
     grams = chance.choice(6**3, 90, replace=False)
