@@ -15,15 +15,7 @@ from pyspark.sql import SparkSession
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-TABLES = ["loan_extract", "loan_applications", "card_bins", "card_characteristics", "card_settings"]
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def data_dir(name: str) -> str:
-    return os.path.join(data_root(), name)
+from folders import data_dir
 
 
 @pytest.fixture(scope="session")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql.types import StructType
 
-from conftest import data_dir
+from folders import data_dir
 from scorewright.operators.population import base_table
 from scorewright.plans import loaders
 from scorewright.schema import ALLOWED_COLUMNS, EXTRACT_SCHEMA
