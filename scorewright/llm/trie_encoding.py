@@ -65,7 +65,7 @@ class PrefixTrie:
                     nodes += 1
                 node = self.ending[step]
             self.ended[node] = number
-        self.settled: dict[tuple[int, int], bool] = {}
+        self.settled: dict[int, bool] = {}
         self._restart()
 
     def _restart(self) -> None:
@@ -91,17 +91,16 @@ class PrefixTrie:
                 before, right = right + 1, self.halves[right][0]
 
     def _stands(self, left: int, right: int) -> bool:
-        """Whether ``right`` can follow ``left``, or begin a word if ``left`` is -1."""
-        key = left, right
-        if key not in self.settled:
-            if len(self.settled) > MOST_PAIRS:
-                self.settled.clear()
-            if left >= 0:
-                self.settled[key] = self._apart(left, right, 1 << 31)
-            else:
-                half = self.halves.get(right)
-                self.settled[key] = half is None or self._apart(*half, right)
-        return self.settled[key]
+        """Whether ``right`` can follow ``left``, or begin a word if ``left`` is -1; remembers the verdict."""
+        if len(self.settled) > MOST_PAIRS:
+            self.settled.clear()
+        if left >= 0:
+            stands = self._apart(left, right, 1 << 31)
+        else:
+            half = self.halves.get(right)
+            stands = half is None or self._apart(*half, right)
+        self.settled[left << 20 | right] = stands
+        return stands
 
     def _grow(self, word: bytes) -> int:
         """The word's node, after adding the nodes that are missing on the way."""
@@ -129,11 +128,20 @@ class PrefixTrie:
             at = parent[at]
             if state in ended:
                 found.append((ended[state], at))
-        token, at = next((t, a) for t, a in reversed(found) if self._stands(self.last[a], t))
+        token, at = self._longest(found, self.last)
         self.last.append(token)
         self.begin.append(at)
 
-    def _long(self, word: bytes) -> array:
+    def _longest(self, found: list[tuple[int, int]], last: array) -> tuple[int, int]:
+        """The longest of the tokens ending at a node, shortest first, that can follow the one before it."""
+        while True:
+            token, at = found.pop()
+            left = last[at]
+            stands = self.settled.get(left << 20 | token)
+            if stands or (stands is None and self._stands(left, token)):
+                return token, at
+
+    def _long(self, word: bytes) -> bytes:
         """Ids of one word by the same steps along a single path."""
         ending, ended = self.ending, self.ended
         last, begin = array("i", [-1]), array("i", [0])
@@ -146,47 +154,51 @@ class PrefixTrie:
                 at -= 1
                 if state in ended:
                     found.append((ended[state], at))
-            token, at = next((t, a) for t, a in reversed(found) if self._stands(last[a], t))
+            token, at = self._longest(found, last)
             last.append(token)
             begin.append(at)
         return _read_back(len(word), last, begin)
 
-    def words(self, words: set[bytes]) -> dict[bytes, array]:
+    def words(self, words: set[str]) -> dict[str, bytes]:
         """Ids of each distinct word."""
         if len(self.parent) > MOST_NODES:
             self._restart()
-        nodes = {word: self._grow(word) for word in sorted(words) if len(word) <= LONGEST_SHARED}
+        nodes, found = {}, {}
+        for word in sorted(words):
+            raw = word.encode("utf-8", "surrogatepass")
+            if len(raw) <= LONGEST_SHARED:
+                nodes[word] = self._grow(raw)
+            else:
+                found[word] = self._long(raw)
         for node in range(len(self.last), len(self.parent)):
             self._settle(node)
-        found = {word: _read_back(node, self.last, self.begin) for word, node in nodes.items()}
-        return found | {word: self._long(word) for word in words if len(word) > LONGEST_SHARED}
+        for word, node in nodes.items():
+            found[word] = _read_back(node, self.last, self.begin)
+        return found
 
     def texts(self, texts: list[bytes]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit numbers; strings of special tokens inside it become these tokens."""
-        cut, wanted = [], set()
-        for text in texts:
-            text = text.decode("utf-8", "surrogatepass")
-            parts = self.special_pattern.split(text) if self.special and any(s in text for s in self.special) else [text]
-            row = []
-            for part in parts:
-                if part in self.special:
-                    row.append(self.special[part])
-                else:
-                    row += [p.encode("utf-8", "surrogatepass") for p in _pieces.findall(part)]
-            cut.append(row)
-            wanted.update(x for x in row if isinstance(x, bytes))
-        ids = self.words(wanted)
-        packed = {word: np.array(x, "<u4").tobytes() for word, x in ids.items()}
-        return [b"".join([packed[x] if isinstance(x, bytes) else x.to_bytes(4, "little") for x in row]) for row in cut]
-
-
-def _read_back(node: int, last: array, begin: array) -> array:
-    ids = array("i")
+        whole, marked = [t.decode("utf-8", "surrogatepass") for t in texts], set()
+        if self.special:
+            marked = {i for i, text in enumerate(whole) if self.special_pattern.search(text)}
+        cut = []
+        for i, text in enumerate(whole):
+            if i in marked:
+                parts = self.special_pattern.split(text)
+                cut.append([x for p in parts for x in ([p] if p in self.special else _pieces.findall(p))])
+            else:
+                cut.append(_pieces.findall(text))
+        ids = self.words({x for row in cut for x in row if x not in self.special})
+        ids |= {token: number.to_bytes(4, "little") for token, number in self.special.items()}
+        return [b"".join([ids[x] for x in row]) for row in cut]
+
+
+def _read_back(node: int, last: array, begin: array) -> bytes:
+    ids = []
     while node:
         ids.append(last[node])
         node = begin[node]
-    ids.reverse()
-    return ids
+    return np.array(ids[::-1], "<u4").tobytes() if len(ids) > 1 else ids[0].to_bytes(4, "little")
 
 
 def _encoded(batches: Iterator[pa.RecordBatch], file: bytes) -> Iterator[pa.RecordBatch]:
