@@ -26,13 +26,13 @@ def _class_totals(cum: DataFrame, by: list[str]) -> DataFrame:
     )
 
 
-def auc_gini(df: DataFrame, by: list[str], value: str = "pd") -> DataFrame:
-    """ROC AUC and Gini per group, higher value meaning riskier; ties count half.
+def auc_of_counts(counts: DataFrame, by: list[str], value: str) -> DataFrame:
+    """ROC AUC and Gini per group from one row per group and value with ``n``, ``bads`` and ``goods``.
 
     AUC = sum over distinct values of bads * (goods below + goods tied / 2),
     over all bads * all goods. NULL when a group has one class only.
     """
-    cum = _with_cum(df, by, value)
+    cum = running_totals(counts, by, value, ["bads", "goods"])
     part = cum.groupBy(*by).agg(
         F.sum("n").alias("n"),
         F.sum("bads").alias("all_bads"),
@@ -48,6 +48,11 @@ def auc_gini(df: DataFrame, by: list[str], value: str = "pd") -> DataFrame:
     )
 
 
+def auc_gini(df: DataFrame, by: list[str], value: str = "pd") -> DataFrame:
+    """ROC AUC and Gini of accounts per group, higher value meaning riskier; ties count half."""
+    return auc_of_counts(class_counts(df, by, value), by, value)
+
+
 def ks_curve(df: DataFrame, by: list[str], value: str = "model_score") -> DataFrame:
     """Per group and distinct value: cumulative bad and good shares and their gap."""
     cum = _with_cum(df, by, value)

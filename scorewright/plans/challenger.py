@@ -322,7 +322,7 @@ def run_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     Returns this run's rows."""
     import uuid
 
-    from .drift import _periods, _score_psi
+    from .drift import _periods, score_psi_of
 
     out = output_dir or job_dir(spark, "metrics")
     run = run_id or uuid.uuid4().hex[:12]
@@ -346,7 +346,7 @@ def run_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     chal = CH.predict(model, frame).select("id", "split", "target", "pd")
     comparison = _comparison(_champion(spark, data_dir), chal)
     ablation = _ablation(spark, data_dir, params)
-    drift = _score_psi(_periods(spark, data_dir, card), card.settings.cutoff)
+    drift = score_psi_of(_periods(spark, data_dir, card), card.settings.cutoff)
     parts = [
         long(champ_perf, "champion", None, ["split"], ["n", "bad_rate", "auc", "gini", "ks", "brier", "mean_pd"]),
         long(comparison, "challenger", None, ["split", "model"], ["gini", "ks", "brier", "mean_pd", "observed", "gap"]),

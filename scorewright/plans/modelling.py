@@ -142,10 +142,10 @@ def _oot_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def intercept_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     oot = _oot_scores(spark, data_dir).cache()
-    return _shift_row(spark, oot)
+    return shift_row(spark, oot)
 
 
-def _shift_row(spark: SparkSession, oot: DataFrame) -> DataFrame:
+def shift_row(spark: SparkSession, oot: DataFrame) -> DataFrame:
     shift, hit, rate = C.fit_intercept_shift(oot)
     means = oot.agg(F.avg("pd").alias("b"), F.avg(C.calibrated(F.col("pd"), shift)).alias("a")).collect()[0]
     return spark.createDataFrame(
@@ -154,7 +154,8 @@ def _shift_row(spark: SparkSession, oot: DataFrame) -> DataFrame:
     )
 
 
-def _recalibration(oot: DataFrame, shift: float) -> tuple[DataFrame, DataFrame]:
+def recalibration(oot: DataFrame, shift: float) -> tuple[DataFrame, DataFrame]:
+    """Calibration before and after a shift: the report, and the curves by decile of PD."""
     staged = oot.select(
         "target",
         F.explode(F.array(
@@ -178,13 +179,14 @@ def recalibration_report(spark: SparkSession, data_dir: str, output_dir: str | N
     decile of PD are written as ``calibration_curves``."""
     oot = _oot_scores(spark, data_dir).cache()
     shift, _, _ = C.fit_intercept_shift(oot)
-    report, curves = _recalibration(oot, shift)
+    report, curves = recalibration(oot, shift)
     write_table(curves, job_dir(spark, "recalibration", output_dir), "calibration_curves")
     return report
 
 
-def _lift(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = loaders.scored(spark, data_dir, keep=["id", "split", "target", "sub_grade"])
+def lift_over_grade(s: DataFrame) -> DataFrame:
+    """Out-of-time Gini of logits on the lender's grade, on the score and on both, from scored accounts."""
+    spark = s.sparkSession
     lab = M.dense_rank_of(s.filter(F.col("split").isin("dev", "oot")), "sub_grade", "grade_rank") \
         .select("split", "target", F.col("grade_rank").cast("double").alias("grade_rank"),
                 F.col("model_score").cast("double").alias("model_score")).cache()
@@ -206,19 +208,19 @@ def _lift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_lift(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _lift(spark, data_dir)
+    return lift_over_grade(loaders.scored(spark, data_dir, keep=["id", "split", "target", "sub_grade"]))
 
 
 def benchmark_and_calibrate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Whole job: write the lift and recalibration reports, save the shift with
     the model, and return the shift row."""
     out = job_dir(spark, "calibration", output_dir)
-    _lift(spark, data_dir).write.parquet(os.path.join(out, "incremental_lift"))
+    incremental_lift(spark, data_dir).write.parquet(os.path.join(out, "incremental_lift"))
     oot = _oot_scores(spark, data_dir).cache()
-    row = _shift_row(spark, oot)
+    row = shift_row(spark, oot)
     row.write.parquet(os.path.join(out, "intercept_shift"))
     shift = spark.read.parquet(os.path.join(out, "intercept_shift")).collect()[0]["shift"]
-    report, curves = _recalibration(oot, shift)
+    report, curves = recalibration(oot, shift)
     report.write.parquet(os.path.join(out, "recalibration_report"))
     curves.write.parquet(os.path.join(out, "calibration_curves"))
     card = load_card(spark, data_dir)
