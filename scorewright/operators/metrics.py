@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
 from .cumulative import class_counts, exact_percentiles, running_totals
 
 DECILES = [i / 10 for i in range(1, 10)]
@@ -214,6 +215,45 @@ def calibration_gap(df: DataFrame, table: DataFrame, by: str = "split", pd: str
     return dec.join(overall, by, "full").select(by, "decile_gap", "overall_gap")
 
 
+def _nth_key(df: DataFrame, key: str, n: int):
+    """The n-th smallest key, from a range-partitioned sort and its partitions' sizes."""
+    checkpoint_root(df.sparkSession)
+    rows = df.select(key).sort(key).withColumn("__at", F.monotonically_increasing_id()).checkpoint()
+    for part, size in sorted(rows.groupBy(F.shiftright("__at", 33).alias("part")).count().collect()):
+        if n <= size:
+            return rows.filter(F.col("__at") == (part << 33) + n - 1).first()[0]
+        n -= size
+    raise ValueError(f"too few keys in {key}")
+
+
+def flag_highest(df: DataFrame, value: str, key: str, k: int, out: str) -> DataFrame:
+    """Add ``out``: whether the row is among the k with the highest value, ties going to the smaller key.
+
+    Running counts of the distinct values tell at which value the k-th row lies; only rows
+    with exactly that value are then ordered by key. Nothing is sorted in one task. Keys
+    are unique, and values are not NULL; ``df`` is read several times."""
+    if k <= 0:
+        return df.withColumn(out, F.lit(False))
+    counts = df.groupBy((-F.col(value)).alias("__value")).agg(F.count(F.lit(1)).alias("n"))
+    running = running_totals(counts, [], "__value", ["n"])
+    edge = running.filter((F.col("cum_n") >= k) & (F.col("cum_n") - F.col("n") < k)).first()
+    if edge is None:
+        return df.withColumn(out, F.lit(True))
+    limit, left = F.lit(-edge["__value"]), k - (edge["cum_n"] - edge["n"])
+    tied = F.col(value) == limit
+    last = _nth_key(df.filter(tied), key, left)
+    return df.withColumn(out, (F.col(value) > limit) | (tied & (F.col(key) <= F.lit(last))))
+
+
+def swap_set(df: DataFrame, first: str, second: str) -> DataFrame:
+    """Accounts, bads and bad rate for each pair of two models' decisions, zero counts kept."""
+    pairs = df.sparkSession.createDataFrame([(a, b) for a in (False, True) for b in (False, True)], f"{first} boolean, {second} boolean")
+    counts = df.groupBy(first, second).agg(F.count(F.lit(1)).alias("accounts"), F.sum(F.col("target").cast("long")).alias("bads"),
+                                           F.avg(F.col("target").cast("double")).alias("bad_rate"))
+    return pairs.join(counts, [first, second], "left").select(
+        first, second, F.coalesce("accounts", F.lit(0)).alias("accounts"), F.coalesce("bads", F.lit(0)).alias("bads"), "bad_rate")
+
+
 MAX_CODES = 10_000
 
 

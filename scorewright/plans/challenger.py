@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
 import math
 import os
 import random
@@ -17,11 +19,16 @@ from ..operators import reasons as R
 from ..operators.population import hash_unit
 from ..schema import CATEGORICAL_COLUMNS, NUMERIC_CANDIDATES
 from ..session import job_dir
-from ..sources.card import load_card
-from . import loaders
+from ..sources.card import Card, load_card
+from ..sources.reports import write_table
+from ..sources.stages import Stages
+from . import loaders, stages
 
 KEEP = ["id", "split", "target"]
 
+# The stage under which the fitted challenger is saved.
+CHALLENGER = "challenger"
+
 
 def modelling_frame(spark: SparkSession, data_dir: str, numeric: list[str] | None = None,
                     categorical: list[str] | None = None) -> DataFrame:
@@ -38,7 +45,7 @@ def modelling_frame(spark: SparkSession, data_dir: str, numeric: list[str] | Non
 
 
 def _fit(frame: DataFrame, numeric: list[str], categorical: list[str], params: dict | None = None,
-         max_iter: int = 3000):
+         max_iter: int = 3000) -> tuple[PipelineModel, int]:
     train_fit = frame.filter(F.col("split") == "train_fit")
     val = frame.filter(F.col("split") == "val")
     return CH.fit_challenger(train_fit, val, numeric, categorical, params, max_iter)
@@ -61,12 +68,21 @@ def _saved_params(spark: SparkSession, trials_dir: str | None) -> dict | None:
     return tuned_params(spark.read.parquet(trials_dir)) if trials_dir else None
 
 
-def _challenger(spark: SparkSession, data_dir: str, model_dir: str | None = None):
-    """The modelling rows and the challenger: the one saved in ``model_dir`` if given, else a new fit."""
-    frame = modelling_frame(spark, data_dir).cache()
-    if model_dir:
-        return frame, PipelineModel.load(model_dir)
-    return frame, _fit(frame, NUMERIC_CANDIDATES, CATEGORICAL_COLUMNS)[0]
+def saved_challenger(spark: SparkSession, data_dir: str, folder: str | None = None) -> PipelineModel:
+    """The challenger that was last fitted to this extract; fitted and saved now if there is none."""
+    store = Stages.of(spark, data_dir, stages.EXTRACT, folder)
+    path = store.find(CHALLENGER)
+    if path is None:
+        frame = modelling_frame(spark, data_dir).cache()
+        path = store.add(CHALLENGER, _fit(frame, NUMERIC_CANDIDATES, CATEGORICAL_COLUMNS)[0].save)
+        frame.unpersist()
+    return PipelineModel.load(path)
+
+
+def _challenger(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> tuple[DataFrame, PipelineModel]:
+    """The modelling rows and the challenger: the one in ``model_dir`` if given, else the saved one."""
+    model = PipelineModel.load(model_dir) if model_dir else saved_challenger(spark, data_dir)
+    return modelling_frame(spark, data_dir), model
 
 
 def challenger_fit(spark: SparkSession, data_dir: str, save_to: str | None = None,
@@ -74,15 +90,40 @@ def challenger_fit(spark: SparkSession, data_dir: str, save_to: str | None = Non
     """Challenger probability of default for every account of every split.
 
     With ``trials_dir``, a trial table that ``tune_challenger`` saved, the best
-    trial's parameters are used. The model is saved to ``save_to`` if given;
-    the queries below take that folder as ``model_dir`` instead of fitting anew."""
+    trial's parameters are used. The model is saved for the jobs below, which load
+    it instead of fitting anew, and also to ``save_to`` if given."""
     frame = modelling_frame(spark, data_dir).cache()
     model, _ = _fit(frame, NUMERIC_CANDIDATES, CATEGORICAL_COLUMNS, _saved_params(spark, trials_dir))
     if save_to:
         model.save(save_to)
+    Stages.of(spark, data_dir, stages.EXTRACT).add(CHALLENGER, model.save)
     return CH.predict(model, frame).select("id", "split", "target", "pd")
 
 
+def shadow_challenger(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                      model_dir: str | None = None) -> DataFrame:
+    """Whole job: the saved challenger beside the card on out-of-time accounts, if it declined
+    as many as the card does: those with the highest PD, and of equal ones the smaller ids.
+
+    What became of the accounts on which the two differ is written as ``swap_set``."""
+    out = job_dir(spark, "shadow", output_dir)
+    card, scored = stages.scores(spark, data_dir)
+    model = PipelineModel.load(model_dir) if model_dir else saved_challenger(spark, data_dir)
+    inputs = stages.base_table(spark, data_dir).filter(F.col("split") == "oot")
+    inputs = CH.prepare(loaders.with_features(inputs), NUMERIC_CANDIDATES, CATEGORICAL_COLUMNS, ["id"])
+    challenger_pd = CH.predict(model, inputs).select("id", F.col("pd").alias("challenger_pd"))
+    both = scored.filter(F.col("split") == "oot").select(
+        "id", "target", "pd", "card_score", (F.col("card_score") < card.settings.cutoff).alias("card_declined")
+    ).join(challenger_pd, "id")
+    path = write_table(both, out, "both_models")
+    both = spark.read.parquet(path)
+    shadow = spark.read.parquet(write_table(
+        M.flag_highest(both, "challenger_pd", "id", both.filter("card_declined").count(), "challenger_declined"),
+        out, "decisions"))
+    write_table(M.swap_set(shadow, "card_declined", "challenger_declined"), out, "swap_set")
+    return shadow.select("id", "target", "pd", "card_score", "challenger_pd", "card_declined", "challenger_declined")
+
+
 def _champion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frozen card's PD under the challenger's fitting splits."""
     scored = loaders.scored(spark, data_dir, keep=KEEP)
@@ -151,16 +192,18 @@ def importance_overlap(spark: SparkSession, data_dir: str, top: int = 15, model_
 def shap_reasons(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Top four card characteristics per declined out-of-time account by absolute attribution."""
     card = load_card(spark, data_dir)
-    shap = tree_shap(spark, data_dir, model_dir=model_dir)
-    return _shap_reasons(spark, data_dir, card, shap)
-
-
-def _shap_reasons(spark, data_dir, card, shap: DataFrame) -> DataFrame:
     declined = loaders.scored(spark, data_dir, card, keep=KEEP).filter(
         (F.col("split") == "oot") & (F.col("card_score") < F.lit(card.settings.cutoff))).select("id")
+    frame, model = _challenger(spark, data_dir, model_dir)
+    # Only declined accounts are attributed.
+    shap = CH.tree_shap(model, frame.join(declined, "id", "left_semi"), "id", job_dir(spark, "shap_reasons"))
+    return attribution_reasons(shap, card)
+
+
+def attribution_reasons(shap: DataFrame, card: Card) -> DataFrame:
+    """The four card characteristics with the largest absolute attribution per id; ties by card position."""
     pos = F.create_map(*[x for ch in card.characteristics for x in (F.lit(ch.name), F.lit(ch.position))])
-    on_card = shap.filter(F.col("feature").isin(*card.names)).join(declined, "id", "left_semi")
-    per_id = on_card.groupBy("id").agg(F.sort_array(F.collect_list(F.struct(
+    per_id = shap.filter(F.col("feature").isin(*card.names)).groupBy("id").agg(F.sort_array(F.collect_list(F.struct(
         (-F.abs("shap")).alias("k"), F.element_at(pos, F.col("feature")).alias("position"),
         F.col("feature").alias("characteristic"), F.col("shap").alias("shap"),
     ))).alias("a"))
@@ -177,8 +220,7 @@ def reason_agreement(spark: SparkSession, data_dir: str, model_dir: str | None =
     typical = R.typical_points(oot, card, card.settings.cutoff)
     declined = oot.filter(F.col("card_score") < F.lit(card.settings.cutoff))
     card_codes = R.reasons(declined, card, typical, "double")
-    shap_codes = _shap_reasons(spark, data_dir, card, tree_shap(spark, data_dir, model_dir=model_dir))
-    return R.reason_agreement(card_codes, shap_codes)
+    return R.reason_agreement(card_codes, shap_reasons(spark, data_dir, model_dir))
 
 
 # Feature subsets of the ablation: all inputs, without geography, without
@@ -197,16 +239,27 @@ def ablation_variants(card_names: list[str]) -> dict[str, tuple[list[str], list[
 
 
 def _ablation(spark: SparkSession, data_dir: str, params: dict | None = None) -> DataFrame:
+    """The ablation table for these parameters, fitted once and then read; the variants are fitted side by side."""
     card = load_card(spark, data_dir)
-    frame = modelling_frame(spark, data_dir).cache()
-    rows = []
-    for label, (num, cat) in ablation_variants(card.names).items():
-        model, best = _fit(frame, num, cat, params)
-        pred = CH.predict(model, frame.filter(F.col("split").isin("test", "oot"))).select("split", "target", "pd")
-        g = {r["split"]: r["gini"] for r in M.auc_gini(pred, ["split"], "pd").collect()}
-        rows.append((label, len(num) + len(cat), best, g.get("test"), g.get("oot")))
-    return spark.createDataFrame(rows, "variant string, n_features int, best_iteration int, test_gini double, "
-                                       "oot_gini double")
+
+    def build() -> DataFrame:
+        frame = modelling_frame(spark, data_dir).cache()
+        judged = frame.filter(F.col("split").isin("test", "oot"))
+
+        def fit(variant) -> tuple:
+            label, (num, cat) = variant
+            model, best = _fit(frame, num, cat, params)
+            pred = CH.predict(model, judged).select("split", "target", "pd")
+            g = {r["split"]: r["gini"] for r in M.auc_gini(pred, ["split"], "pd").collect()}
+            return label, len(num) + len(cat), best, g.get("test"), g.get("oot")
+
+        with ThreadPoolExecutor() as pool:
+            rows = list(pool.map(fit, ablation_variants(card.names).items()))
+        frame.unpersist()
+        return spark.createDataFrame(rows, "variant string, n_features int, best_iteration int, test_gini double, oot_gini double")
+
+    name = "ablation-" + hashlib.sha256(json.dumps(params, sort_keys=True).encode()).hexdigest()[:8]
+    return Stages.of(spark, data_dir, [*stages.EXTRACT, "card_characteristics"]).table(name, build)
 
 
 def run_ablation(spark: SparkSession, data_dir: str, output_dir: str | None = None,
@@ -252,7 +305,8 @@ def sample_params(rng: random.Random) -> dict:
     }
 
 
-def _search(spark: SparkSession, data_dir: str, trials: int, seed: int, parallelism: int, max_iter: int):
+def _trials(spark: SparkSession, data_dir: str, trials: int, seed: int, parallelism: int, max_iter: int) -> DataFrame:
+    """Fit and judge every trial; a row each, with the running best."""
     frame = modelling_frame(spark, data_dir).cache()
     rng = random.Random(seed)
     params = [dict(CH.BASELINE_PARAMS)] + [sample_params(rng) for _ in range(trials - 1)]
@@ -260,34 +314,35 @@ def _search(spark: SparkSession, data_dir: str, trials: int, seed: int, parallel
     prep = CH.fit_features(train_fit, NUMERIC_CANDIDATES, CATEGORICAL_COLUMNS)
     fitting = CH.fitting_rows(prep, train_fit, val).cache()
 
-    def run(i_p):
-        i, p = i_p
-        model, best = CH.fit_trees(fitting, prep, p, max_iter)
-        auc = M.auc_gini(CH.predict(model, val), [], "pd").collect()[0]["auc"]
-        return i, p, best, auc, model
+    def run(p: dict) -> tuple[int, float | None]:
+        # Trials end by Spark's own rule, at the first tree that doesn't lower the validation loss.
+        model, length = CH.fit_trees(fitting, prep, p, max_iter, patience=1)
+        return length, M.auc_gini(CH.predict(model, val), [], "pd").first()["auc"]
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        results = sorted(pool.map(run, enumerate(params)), key=lambda r: r[0])
+        results = list(pool.map(run, params))
     fitting.unpersist()
-    return frame, results
-
-
-def tune_challenger(spark: SparkSession, data_dir: str, trials: int = 50, seed: int = 7, parallelism: int = 8,
-                    max_iter: int = 3000, save_to: str | None = None) -> DataFrame:
-    """Whole job: random search over the boosted-tree parameters, baseline first,
-    maximising validation AUC; trial table with the running best, also written
-    to ``save_to`` if given, for later fits to use."""
-    _, results = _search(spark, data_dir, trials, seed, parallelism, max_iter)
-    rows = []
-    best = -math.inf
-    for i, p, it, auc, _ in results:
+    frame.unpersist()
+    rows, best = [], -math.inf
+    for i, (p, (length, auc)) in enumerate(zip(params, results)):
         best = max(best, auc if auc is not None else -math.inf)
         rows.append((i, p["maxDepth"], float(p["stepSize"]), float(p["subsamplingRate"]), str(p["featureSubsetStrategy"]),
-                     int(p["minInstancesPerNode"]), float(p["minInfoGain"]), it, auc, best))
-    table = spark.createDataFrame(
+                     int(p["minInstancesPerNode"]), float(p["minInfoGain"]), length, auc, best))
+    return spark.createDataFrame(
         rows, "trial int, max_depth int, step_size double, subsampling_rate double, feature_subset string, "
               "min_instances_per_node int, min_info_gain double, best_iteration int, val_auc double, running_best double",
     )
+
+
+def tune_challenger(spark: SparkSession, data_dir: str, trials: int = 50, seed: int = 7, parallelism: int = 8,
+                    max_iter: int = 3000, save_to: str | None = None) -> DataFrame:
+    """Whole job: random search over the boosted-tree parameters, baseline first,
+    maximising validation AUC; trial table with the running best.
+
+    The table is written once for the same extract and settings, for later jobs to
+    use, and also to ``save_to`` if given."""
+    store = Stages.of(spark, data_dir, stages.EXTRACT)
+    table = store.table(f"trials-{trials}-{seed}-{max_iter}", lambda: _trials(spark, data_dir, trials, seed, parallelism, max_iter))
     if save_to:
         table.write.parquet(save_to)
     return table
@@ -296,21 +351,24 @@ def tune_challenger(spark: SparkSession, data_dir: str, trials: int = 50, seed:
 def tuning_comparison(spark: SparkSession, data_dir: str, trials: int = 50, seed: int = 7,
                       parallelism: int = 8, max_iter: int = 3000) -> DataFrame:
     """Baseline against the tuned challenger on train, validation, test and out-of-time."""
-    frame, results = _search(spark, data_dir, trials, seed, parallelism, max_iter)
-    baseline = results[0][4]
-    tuned = max(results, key=lambda r: (r[3] if r[3] is not None else -math.inf, -r[0]))[4]
-    rows = []
-    for name, model in (("baseline", baseline), ("tuned", tuned)):
-        pred = CH.predict(model, frame.filter(F.col("split") != "monitor")).select("split", "target", "pd")
-        g = {r["split"]: r["gini"] for r in M.auc_gini(pred, ["split"], "pd").collect()}
-        rows.append((name, g.get("train_fit"), g.get("val"), g.get("test"), g.get("oot"),
-                     (g.get("train_fit") or 0.0) - (g.get("test") or 0.0)))
-    gain_val = rows[1][2] - rows[0][2] if rows[1][2] is not None and rows[0][2] is not None else None
-    gain_oot = rows[1][4] - rows[0][4] if rows[1][4] is not None and rows[0][4] is not None else None
+    best = tuned_params(tune_challenger(spark, data_dir, trials, seed, parallelism, max_iter))
+    frame = modelling_frame(spark, data_dir).filter(F.col("split") != "monitor").cache()
+
+    def fit(params: dict | None) -> dict[str, float]:
+        model, _ = _fit(frame, NUMERIC_CANDIDATES, CATEGORICAL_COLUMNS, params, max_iter)
+        pred = CH.predict(model, frame).select("split", "target", "pd")
+        return {r["split"]: r["gini"] for r in M.auc_gini(pred, ["split"], "pd").collect()}
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        ginis = list(pool.map(fit, (None, best)))
+    frame.unpersist()
+    less = lambda a, b: a - b if a is not None and b is not None else None
+    gains = [less(ginis[1].get(s), ginis[0].get(s)) for s in ("val", "oot")]
+    rows = [(name, *[g.get(s) for s in ("train_fit", "val", "test", "oot")], less(g.get("train_fit"), g.get("test")), *gains)
+            for name, g in zip(("baseline", "tuned"), ginis)]
     return spark.createDataFrame(
-        [(*r, gain_val, gain_oot) for r in rows],
-        "model string, train_gini double, val_gini double, test_gini double, oot_gini double, "
-        "train_test_gap double, val_gain double, oot_gain double",
+        rows, "model string, train_gini double, val_gini double, test_gini double, oot_gini double, "
+              "train_test_gap double, val_gain double, oot_gain double",
     )
 
 

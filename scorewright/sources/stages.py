@@ -44,6 +44,7 @@ class Stages:
 
     def __init__(self, spark: SparkSession, folder: str, source: str):
         self.spark, self.folder, self.source = spark, folder, source
+        self.known: dict[str, str] | None = None
 
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str, tables: list[str], folder: str | None = None) -> Stages:
@@ -52,12 +53,12 @@ class Stages:
         return cls(spark, folder, source_of(spark, [table_path(data_dir, t) for t in tables]))
 
     def find(self, stage: str) -> str | None:
-        """Where the stage was last written, or ``None``."""
-        record = read_table(self.spark, self.folder, f"record/{stage}-*", schema=RECORD)
-        if record is None:
-            return None
-        last = record.filter((F.col("stage") == stage) & (F.col("source") == self.source)).agg(F.max_by("path", "written_at")).first()
-        return last[0]
+        """Where the stage was last written, or ``None``. The record is read when first needed."""
+        if self.known is None:
+            record = read_table(self.spark, self.folder, "record/*", schema=RECORD)
+            rows = [] if record is None else record.filter(F.col("source") == self.source).orderBy("written_at").collect()
+            self.known = {r["stage"]: r["path"] for r in rows}
+        return self.known.get(stage)
 
     def add(self, stage: str, write: Callable[[str], object]) -> str:
         """Let ``write`` fill a new folder, and enter the stage in the record once that is done."""
@@ -66,6 +67,8 @@ class Stages:
         write(path)
         row = self.spark.createDataFrame([(stage, self.source, path, time.time())], RECORD)
         row.coalesce(1).write.parquet(os.path.join(self.folder, "record", f"{stage}-{mark}"))
+        if self.known is not None:
+            self.known[stage] = path
         return path
 
     def table(self, stage: str, build: Callable[[], DataFrame], partition_by: str | None = None) -> DataFrame:
