@@ -1,10 +1,12 @@
 """Shards of equal row counts that keep linked documents together.
 
-Documents with equal texts are linked. They start in shards dealt by a hash;
-balanced label propagation then moves linked documents to the shard where most
-of their group already is. Each move into a shard displaces an unlinked
-document from there to a place that a mover left, so the row counts of the
-shards never change. A group that is larger than one shard fills several.
+Documents with equal texts are linked. They start side by side, in the order of
+their texts' hashes, which is cut into shards of equal row counts, so only the
+groups at the cuts are divided. Balanced label propagation then moves linked
+documents to the shard where most of their group already is. Each move into a
+shard displaces an unlinked document from there to a place that a mover left, so
+the row counts of the shards never change. It ends when no move is left. A group
+that is larger than one shard fills several.
 
 All of it is DataFrame code. Null texts count as empty ones.
 """
@@ -14,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from scorewright.llm.order import numbered
 from scorewright.llm.ranks import positions
 from scorewright.llm.stages import written
 from scorewright.session import table_path
@@ -65,15 +68,12 @@ def balanced_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
     )
     base = written(docs, "digests")
     rows = base.count()
-    dealt = positions(base.withColumn("all", F.lit(0)), "all", "doc_id", rows)
     copies = written(base.groupBy("text_key").agg(F.count("*").alias("n")).where("n > 1"), "repeated")
-    state = dealt.join(copies, "text_key", "left").select(
-        "doc_id", "text_key", F.isnotnull("n").alias("linked"), F.pmod("position", F.lit(shards)).cast("int").alias("shard")
-    )
+    dealt = numbered(base.select("doc_id", "text_key"), [F.asc("text_key"), F.asc("doc_id")], "place")
+    shard = F.floor(F.col("place") * shards / F.lit(max(rows, 1))).cast("int")
+    state = dealt.join(copies, "text_key", "left").select("doc_id", "text_key", F.isnotnull("n").alias("linked"), shard.alias("shard"))
     state, moves = written(state, "shards"), 1
-    for _ in range(2 * shards):
-        if not moves:
-            break
+    while moves:
         state, moves = _round(state, shards, rows)
     placed = positions(state.select("doc_id", "shard"), "shard", "doc_id", rows, "slot")
     return base.drop("text_key").join(placed, "doc_id")
