@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewright.llm.order import numbered
+from scorewright.llm.stages import written
 from scorewright.llm.words import flat_bytes, row_slices
 from scorewright.session import table_path
 
@@ -232,7 +233,9 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = 25, least_words:
     score = F.col("weight") + F.floor(-1000 * F.log(-F.log(chance)))
     weighed = weighed.withColumn("score", score)
     enough = F.coalesce((F.col("n_words") >= least_words) & F.col("score").isNotNull(), F.lit(False))
-    ranked = numbered(weighed.withColumn("enough", enough), [F.desc("enough"), F.desc("score"), F.asc("doc_id")], "place")
+    # Written first, as sorting by ranges reads its input twice.
+    weighed = written(weighed.withColumn("enough", enough), "weights")
+    ranked = numbered(weighed, [F.desc("enough"), F.desc("score"), F.asc("doc_id")], "place")
     drawn = ranked.where("enough").count() * percent // 100
     return ranked.select("doc_id", "n_features", "weight", "score", F.when(F.col("place") < drawn, F.col("place") + 1).alias("rank"))
 
