@@ -376,7 +376,8 @@ def run_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = Non
                 run_id: str | None = None) -> DataFrame:
     """Whole job: one long metrics log of the champion, the challenger, the
     ablation variants, the parameter-search trials and score drift, each under
-    a parent run with numbered steps, appended to ``<output>/metrics_log``.
+    a parent run with numbered steps, appended to ``<output>/metrics_log``. Models and
+    tables that earlier jobs saved for the same extract are logged as they are.
     Returns this run's rows."""
     import uuid
 
@@ -398,12 +399,10 @@ def run_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     champ_perf = M.performance_table(
         loaders.labelled(loaders.scored(spark, data_dir, card, keep=KEEP)), ["split"])
     trial_rows = tune_challenger(spark, data_dir, trials=trials)
-    params = tuned_params(trial_rows)
-    frame = modelling_frame(spark, data_dir).cache()
-    model, _ = _fit(frame, NUMERIC_CANDIDATES, CATEGORICAL_COLUMNS, params)
+    frame, model = _challenger(spark, data_dir)
     chal = CH.predict(model, frame).select("id", "split", "target", "pd")
     comparison = _comparison(_champion(spark, data_dir), chal)
-    ablation = _ablation(spark, data_dir, params)
+    ablation = _ablation(spark, data_dir)
     drift = score_psi_of(_periods(spark, data_dir, card), card.settings.cutoff)
     parts = [
         long(champ_perf, "champion", None, ["split"], ["n", "bad_rate", "auc", "gini", "ks", "brier", "mean_pd"]),
