@@ -398,11 +398,14 @@ def run_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
     champ_perf = M.performance_table(
         loaders.labelled(loaders.scored(spark, data_dir, card, keep=KEEP)), ["split"])
-    trial_rows = tune_challenger(spark, data_dir, trials=trials)
-    frame, model = _challenger(spark, data_dir)
+    # Each of these is many small Spark jobs, so they run side by side.
+    with ThreadPoolExecutor() as pool:
+        fitted = pool.submit(_challenger, spark, data_dir)
+        tuned = pool.submit(tune_challenger, spark, data_dir, trials)
+        removed = pool.submit(_ablation, spark, data_dir)
+        (frame, model), trial_rows, ablation = fitted.result(), tuned.result(), removed.result()
     chal = CH.predict(model, frame).select("id", "split", "target", "pd")
     comparison = _comparison(_champion(spark, data_dir), chal)
-    ablation = _ablation(spark, data_dir)
     drift = score_psi_of(_periods(spark, data_dir, card), card.settings.cutoff)
     parts = [
         long(champ_perf, "champion", None, ["split"], ["n", "bad_rate", "auc", "gini", "ks", "brier", "mean_pd"]),
