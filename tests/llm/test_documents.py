@@ -114,6 +114,29 @@ def test_source_code_is_kept_and_symbol_junk_is_not(spark):
     assert found == {i: i % 10 < 9 for i in range(300)}
 
 
+def test_junk_goes_and_tables_stay(spark):
+    # Made up: sentences, some with a table below them; then words with symbols between them or stuck to them.
+    chance = random.Random(3)
+    word = lambda: "".join(chance.choice(["ri", "co", "to", "se", "ma", "wi", "ver", "unt", "tal", "ket"]) for _ in range(chance.randint(1, 4)))
+    words = lambda n: " ".join(word() for _ in range(n))
+    kinds = [lambda: words(200)] * 17 + [
+        lambda: words(120) + "\n|---|---|\n" + "\n".join(f"| {words(4)} | {words(5)} |" for _ in range(6)),
+        lambda: " | ".join(word() for _ in range(200)),
+        lambda: " ".join(word() + chance.choice(["$$$", "###", "%%%", "&&&"]) for _ in range(200)),
+    ]
+    rows = [(i, kinds[i % 20](), "en") for i in range(400)]
+    found = {r.doc_id: r.kept for r in judge_texts(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert found == {i: i % 20 < 18 for i in range(400)}
+
+
+def test_copies_do_not_narrow_the_bands(spark):
+    # Made up: most rows are one text, which must not make all others look unusual.
+    chance = random.Random(4)
+    text = lambda: " ".join("".join(chance.choice(["ri", "co", "to", "se", "ma"]) for _ in range(chance.randint(1, 4))) for _ in range(60))
+    rows = [(i, t, None) for i, t in enumerate([text()] * 300 + [text() for _ in range(60)])]
+    assert all(r.kept for r in judge_texts(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect())
+
+
 def test_kneser_ney_probabilities_sum_to_one():
     chance = np.random.default_rng(1)
     grams = chance.choice(6**3, 90, replace=False)
