@@ -12,7 +12,9 @@ def sample_texts(docs: DataFrame, labels: DataFrame, rows: int, size: int) -> pd
 
     ``labels`` holds doc_id and label; rows with a null are left out. Returns
     text, label and share: how many labelled rows each sampled one stands for.
-    The sample depends only on the ids.
+    The sample depends only on the ids and sizes: texts over a hundredth of ``size``
+    come last, so that a few of them don't take the room of all others, and each
+    label keeps one text at least.
     """
     labels = labels.dropna().dropDuplicates(["doc_id"]).select("doc_id", "label", F.xxhash64("doc_id").alias("chance"))
     totals = dict(labels.groupBy("label").count().collect())
@@ -24,6 +26,7 @@ def sample_texts(docs: DataFrame, labels: DataFrame, rows: int, size: int) -> pd
         sample = sample.union(more)
     # The sample has at most ``rows`` rows a label, so it is small enough to send to every scan of the texts.
     found = docs.select("doc_id", "text").where("octet_length(text) > 0").join(F.broadcast(sample), "doc_id")
-    so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("label").orderBy("chance", "doc_id"))
-    found = found.withColumn("so_far", so_far).where(F.col("so_far") <= size).select("text", "label").toPandas()
+    order = Window.partitionBy("label").orderBy(F.octet_length("text") > size // 100, "chance", "doc_id")
+    found = found.withColumn("so_far", F.sum(F.octet_length("text")).over(order)).withColumn("place", F.row_number().over(order))
+    found = found.where((F.col("so_far") <= size) | (F.col("place") == 1)).select("text", "label").toPandas()
     return found.assign(share=found["label"].map(totals) / found.groupby("label")["label"].transform("size"))

@@ -104,14 +104,16 @@ def mix_sources(docs: DataFrame, block_words: int = 8, seed: int = 11) -> DataFr
 
 def mixed_texts(docs: DataFrame, block_words: int = 8, seed: int = 11) -> DataFrame:
     """The mix itself: the columns of ``docs``, with a row for each whole copy and each part that is taken."""
-    plan = mix_sources(docs, block_words, seed).select(
-        F.col("doc_id").alias("_id"), F.concat(F.array_repeat(F.struct(F.lit(0).cast("long").alias("from"), F.col("size").alias("to")), F.col("copies").cast("int")), "parts").alias("_takes"), F.col("size").alias("_size")
-    )
-    taken = docs.join(plan, F.col("doc_id") == F.col("_id")).withColumn("_take", F.explode("_takes"))
-    pieces = F.regexp_extract_all("text", F.lit(rf"^[\x20\x09-\x0D]*{WORD}[\x20\x09-\x0D]*|{WORD}[\x20\x09-\x0D]*"), F.lit(0))
-    cut = F.array_join(F.slice(pieces, F.col("_take.from").cast("int") + 1, (F.col("_take.to") - F.col("_take.from")).cast("int")), "")
-    whole = F.col("_take.to") - F.col("_take.from") == F.col("_size")
-    return taken.withColumn("text", F.when(whole, F.col("text")).otherwise(cut)).select(docs.columns)
+    whole = F.struct(F.lit(0).cast("long").alias("from"), F.col("size").alias("to"))
+    takes = F.concat(F.array_repeat(whole, F.col("copies").cast("int")), "parts")
+    plan = mix_sources(docs, block_words, seed).select("doc_id", "size", F.explode(takes).alias("take"))
+    # Kept as one struct, the documents' columns can't clash with those of the plan.
+    taken = docs.select(F.struct("*").alias("row")).join(plan, F.col("row.doc_id") == F.col("doc_id"))
+    pieces = F.regexp_extract_all("row.text", F.lit(rf"^[\x20\x09-\x0D]*{WORD}[\x20\x09-\x0D]*|{WORD}[\x20\x09-\x0D]*"), F.lit(0))
+    length = F.col("take.to") - F.col("take.from")
+    cut = F.array_join(F.slice(pieces, F.col("take.from").cast("int") + 1, length.cast("int")), "")
+    text = F.when(length == F.col("size"), F.col("row.text")).otherwise(cut)
+    return taken.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
 def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
