@@ -37,5 +37,11 @@ def test_copies_collapse_to_one_row(spark):
         assert rows == {"101": ("dev", 0), "102": ("monitor", None)}
 
 
+def test_text_columns_need_no_sorted_aggregate(spark, sf001, capsys):
+    base_table(loaders.extract(spark, sf001)).explain()
+    plan = capsys.readouterr().out
+    assert "Window" in plan and "Aggregate" not in plan
+
+
 def extract_schema(spark):
     return StructType([f for f in EXTRACT_SCHEMA.fields if f.name in ALLOWED_COLUMNS])
