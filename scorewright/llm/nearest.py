@@ -125,14 +125,15 @@ def nearest_rows(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFra
     trees = written(dealt(vectors, "shard", shards).groupBy("shard").applyInArrow(plant, "shard int, tree binary"), "trees")
     queries = dealt(queries, "block", blocks)
     pack = lambda df: df.groupBy("block").applyInArrow(gather, "block int, queries binary")
-    search = lambda df: df.join(trees, "shard").select("tree", "queries").mapInArrow(lambda it: _search(it, k), _FOUND)
+    # Trees and blocks are far larger in memory than in their files: as broadcasts they would fill the driver.
+    search = lambda df: df.join(trees.hint("merge"), "shard").select("tree", "queries").mapInArrow(lambda it: _search(it, k), _FOUND)
 
     home = F.pmod("block", F.lit(shards)).cast("int")
     first = pack(queries.withColumn("limit", F.lit(None).cast("long")).withColumn("n", F.lit(0).cast("long"))).withColumn("shard", home)
     first = written(search(first), "first_found")
     limits = first.groupBy(F.col("query_id").alias("vec_id")).agg(F.min("score").alias("limit"), F.count("*").alias("n"))
     others = F.array_remove(F.sequence(F.lit(0), F.lit(shards - 1)), home)
-    rest = pack(queries.join(limits, "vec_id", "left").withColumn("n", F.coalesce("n", F.lit(0)))).withColumn("shard", F.explode(others))
+    rest = pack(queries.join(limits.hint("merge"), "vec_id", "left").withColumn("n", F.coalesce("n", F.lit(0)))).withColumn("shard", F.explode(others))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id"))
     found = first.union(search(rest)).withColumn("rank", rank).where(F.col("rank") <= k)
     return found.select("query_id", "rank", "vec_id", "score")

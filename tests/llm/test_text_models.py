@@ -51,3 +51,9 @@ def test_neighbours_equal_brute_force(spark, count, high):
         best = [i for i in np.lexsort((ids, -scores)) if i != q][:10]
         expected += [(ids[q], k + 1, ids[i], scores[i]) for k, i in enumerate(best)]
     assert sorted(map(tuple, found)) == sorted(expected)
+
+
+def test_vectors_are_not_broadcast(spark, capsys):
+    table = spark.range(300).select(F.col("id").alias("vec_id"), F.array("id", F.lit(1).cast("long")).alias("vector"))
+    nearest_rows(table, table.where("vec_id % 100 = 0"), 3).explain()
+    assert "Broadcast" not in capsys.readouterr().out
