@@ -46,6 +46,27 @@ def test_boosting_continues_past_a_bad_tree(fitting):
     assert M.auc_gini(pd, [], "pd").first()["auc"] == pytest.approx(aucs[best], abs=1e-3)
 
 
+def test_a_fit_that_went_too_far_is_cut_instead_of_repeated(fitting, monkeypatch, tmp_path):
+    from pyspark.ml import PipelineModel
+
+    rows, prep, val = fitting
+    lengths, classifier = [], CH._classifier
+    monkeypatch.setattr(CH, "_classifier", lambda prep, params, trees, *more: lengths.append(trees) or classifier(prep, params, trees, *more))
+    model, best = CH.fit_trees(rows, prep, PARAMS, max_iter=12, patience=12)
+    assert lengths == [12] and 1 <= best < 12
+    model.save(str(tmp_path / "model"))
+    short = PipelineModel([*prep.stages, classifier(prep, PARAMS, best, 42).fit(rows.coalesce(1).filter(~F.col("__val")))])
+    pds = [[r["pd"] for r in CH.predict(m, val).orderBy("id").collect()] for m in (short, model, PipelineModel.load(str(tmp_path / "model")))]
+    assert pds[0] == pds[1] == pds[2]
+    assert model.stages[-1].getMaxIter() == model.stages[-1].getNumTrees == best
+
+
+def test_patience_counts_from_the_best_length():
+    aucs = {1: 0.5, 2: 0.6, 3: 0.55, 4: 0.6, 5: 0.58, 6: 0.7}
+    assert CH.settled_length(aucs, 3) == (2, True)
+    assert CH.settled_length(aucs, 4) == (6, False)
+
+
 def test_the_highest_k_with_ties(spark):
     chance = np.random.default_rng(1)
     rows = [(str(i), float(v)) for i, v in enumerate(chance.choice([0.1, 0.2, 0.2, 0.2, 0.7, 0.9], 300))]
