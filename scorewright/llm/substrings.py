@@ -39,7 +39,9 @@ LENGTH, ANCHOR = 50, 16
 #: Windows that can share an anchor, and the width of a piece around it.
 SHARED = LENGTH - ANCHOR + 1
 WIDTH = SHARED - 1 + LENGTH
-BUCKET_BYTES, SEGMENT, FLUSH = 4 << 20, 1 << 20, 64 << 20
+BUCKET_BYTES, FLUSH = 4 << 20, 64 << 20
+#: Bytes and pieces handled at once. Their arrays fit a core's cache, as tasks side by side share the way to memory.
+SEGMENT, PIECES = 1 << 15, 1 << 13
 _PLACE = np.uint64((1 << 24) - 1)
 _BITS = np.uint64(1) << np.arange(SHARED, dtype=np.uint64)
 
@@ -113,9 +115,25 @@ def earlier_windows(pieces: np.ndarray, windows: np.ndarray, docs: np.ndarray) -
     return found
 
 
+def found_earlier(values: np.ndarray, pieces: np.ndarray, windows: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """``earlier_windows``, a few anchors at a time; ``values`` are the pieces' anchors."""
+    found, order = np.zeros(len(pieces), np.uint64), np.argsort(values)
+    values = values[order]
+    ends = np.append(np.flatnonzero(values[1:] != values[:-1]) + 1, len(values))
+    low = 0
+    while low < len(values):
+        high = int(ends[np.searchsorted(ends, min(low + PIECES, len(values)))])
+        rows = order[low:high]
+        found[rows] = earlier_windows(pieces[rows], windows[rows], docs[rows])
+        low = high
+    return found
+
+
 def _ranges(found: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, begin and end of the bytes that runs of found windows cover."""
-    rows, columns = np.nonzero((found[:, None] & _BITS[None, :]) != 0)
+    some = np.flatnonzero(found)
+    rows, columns = np.nonzero((found[some, None] & _BITS[None, :]) != 0)
+    rows = some[rows]
     new = np.ones(len(rows), bool)
     new[1:] = (rows[1:] != rows[:-1]) | (columns[1:] != columns[:-1] + 1)
     first = np.flatnonzero(new)
@@ -175,6 +193,14 @@ def _open_texts(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return table.column("doc_id").to_numpy(), np.frombuffer(b"".join(texts), np.uint8), np.concatenate(([0], np.cumsum(list(map(len, texts)), dtype=np.int64)))
 
 
+def cut_pieces(data: np.ndarray, places: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """The text around each place, as a row of ``WIDTH`` bytes that are zero outside columns ``first`` to ``last``."""
+    padded = np.concatenate((np.zeros(SHARED - 1, np.uint8), data, np.zeros(WIDTH, np.uint8)))
+    pieces = np.lib.stride_tricks.sliding_window_view(padded, WIDTH)[places]
+    columns, first, last = np.arange(WIDTH, dtype=np.uint8), first.astype(np.uint8)[:, None], last.astype(np.uint8)[:, None]
+    return np.multiply(pieces, (columns >= first) & (columns < last), out=pieces)
+
+
 def _compare_bucket(texts: pa.Table, marks: pa.Table, buckets: int) -> pa.Table:
     """Compare a bucket's documents; ranges found (kind 0), and first occurrences for other buckets (kind 1)."""
     out = {"kind": [], "bucket": [], "parcel": []}
@@ -183,63 +209,79 @@ def _compare_bucket(texts: pa.Table, marks: pa.Table, buckets: int) -> pa.Table:
         home = texts.column("bucket")[0].as_py()
         ids, data, offsets = _open_texts(texts.filter(pa.compute.invert(pa.compute.is_in(texts.column("doc_id"), copies.combine_chunks()))))
         values, places, starts, counts = anchor_runs(data, offsets)
-        kept = np.isin(values, _unpack(parcels)[0])
+        shared = np.sort(_unpack(parcels)[0])
+        kept = shared[np.minimum(np.searchsorted(shared, values), len(shared) - 1)] == values
         values, places, starts, counts = values[kept], places[kept], starts[kept], counts[kept]
         owner = np.searchsorted(offsets, starts, "right") - 1
         first = starts - places + SHARED - 1
-        columns = np.arange(WIDTH)[None, :]
-        inside = (columns >= first[:, None]) & (columns < (first + counts + LENGTH - 1)[:, None])
-        pieces = np.where(inside, data[np.clip(places[:, None] - (SHARED - 1) + columns, 0, len(data) - 1)], 0).astype(np.uint8)
+        pieces = cut_pieces(data, places, first, first + counts + LENGTH - 1)
         windows = ((np.uint64(1) << counts.astype(np.uint64)) - np.uint64(1)) << first.astype(np.uint64)
         docs, places = ids[owner], places - offsets[owner]
-        found = earlier_windows(pieces, windows, docs)
+        found = found_earlier(values, pieces, windows, docs)
         rows, begin, end = _ranges(found, places)
         if len(rows):
             out["kind"], out["bucket"], out["parcel"] = [0], [home], [_pack(docs[rows], begin, end)]
         left = windows & ~found
         sent = np.flatnonzero(left)
         homes = np.full(len(sent), home, np.int32)
-        keys, parcels = _parcels((values[sent] % np.uint64(buckets)).astype(np.int32), pieces[sent], left[sent], docs[sent], places[sent], homes)
+        keys, parcels = _parcels((values[sent] % np.uint64(buckets)).astype(np.int32), values[sent], pieces[sent], left[sent], docs[sent], places[sent], homes)
         out = {"kind": out["kind"] + [1] * len(keys), "bucket": out["bucket"] + keys, "parcel": out["parcel"] + parcels}
     return pa.table({"kind": pa.array(out["kind"], pa.int32()), "bucket": pa.array(out["bucket"], pa.int32()), "parcel": pa.array(out["parcel"], pa.binary())})
 
 
 def _compare_buckets(table: pa.Table) -> pa.Table:
     """Compare the first occurrences that buckets sent; ranges found, for each bucket of documents."""
-    pieces, windows, docs, places, homes = _unpack(table.column("parcel"))
-    rows, begin, end = _ranges(earlier_windows(pieces, windows, docs), places)
+    values, pieces, windows, docs, places, homes = _unpack(table.column("parcel"))
+    rows, begin, end = _ranges(found_earlier(values, pieces, windows, docs), places)
     keys, parcels = _parcels(homes[rows], docs[rows], begin, end) if len(rows) else ([], [])
     return pa.table({"bucket": pa.array(keys, pa.int32()), "parcel": pa.array(parcels, pa.binary())})
 
 
+def merge_ranges(rows: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ranges of the same row that overlap or touch, as one; rows lie one after another."""
+    order = np.argsort(begin)
+    rows, begin, end = rows[order], begin[order], np.maximum.accumulate(end[order])
+    new = np.ones(len(rows), bool)
+    new[1:] = (begin[1:] > end[:-1]) | (rows[1:] != rows[:-1])
+    return rows[new], begin[new], end[np.append(new[1:], True)[: len(new)]]
+
+
+def _without(data: np.ndarray, offsets: np.ndarray, rows: np.ndarray, begin: np.ndarray, end: np.ndarray) -> Iterator[bytes]:
+    """The bytes of each text outside its ranges."""
+    whole, first = memoryview(data), np.searchsorted(rows, np.arange(len(offsets))).tolist()
+    begin, end, offsets = begin.tolist(), end.tolist(), offsets.tolist()
+    for i, (low, high) in enumerate(zip(offsets[:-1], offsets[1:], strict=True)):
+        own = range(first[i], first[i + 1])
+        edges = zip([low, *(end[j] for j in own)], [*(begin[j] for j in own), high], strict=True)
+        yield b"".join([whole[a:b] for a, b in edges])
+
+
 def _cut(texts: pa.Table, marks: pa.Table, with_text: bool) -> pa.Table:
     """What is left of a bucket's documents without the ranges found."""
     ids, data, offsets = _open_texts(texts)
-    change = np.zeros(len(data) + 1, np.int64)
+    rows, begin, end = (np.zeros(0, np.int64) for _ in range(3))
     if len(parcels := marks.column("parcel").drop_null()):
         docs, begin, end = _unpack(parcels)
-        at = offsets[np.searchsorted(ids, docs)]
-        change += np.bincount(at + begin, minlength=len(change)) - np.bincount(at + end, minlength=len(change))
+        rows = np.searchsorted(ids, docs)
+        begin, end = offsets[rows] + begin, offsets[rows] + end
     if len(copies := marks.column("copy").drop_null()):
-        rows = np.searchsorted(ids, copies.to_numpy())
-        change += np.bincount(offsets[rows], minlength=len(change)) - np.bincount(offsets[rows + 1], minlength=len(change))
-    gone = np.cumsum(change)[:-1] > 0
-    edge = np.zeros(len(data) + 1, bool)
-    edge[offsets] = True
-    begins = gone & (~np.concatenate(([False], gone[:-1])) | edge[:-1])
-    per = lambda mask: np.diff(np.concatenate(([0], np.cumsum(mask)))[offsets])
-    removed, spans, left = per(gone), per(begins), np.concatenate(([0], np.cumsum(~gone)))[offsets]
-    kept = data[~gone].tobytes()
+        whole = np.searchsorted(ids, copies.to_numpy())
+        rows, begin, end = (np.concatenate(x) for x in ((rows, whole), (begin, offsets[whole]), (end, offsets[whole + 1])))
+    rows, begin, end = merge_ranges(rows, begin, end)
+    removed = np.zeros(len(ids), np.int64)
+    np.add.at(removed, rows, end - begin)
     columns = {
-        "doc_id": pa.array(ids, pa.int64()), "n_bytes": pa.array(np.diff(offsets)), "n_removed": pa.array(removed), "n_spans": pa.array(spans),
-        "kept_sha256": pa.array([hashlib.sha256(kept[a:b]).hexdigest() for a, b in zip(left[:-1], left[1:], strict=True)], pa.string()),
+        "doc_id": pa.array(ids, pa.int64()), "n_bytes": pa.array(np.diff(offsets)), "n_removed": pa.array(removed),
+        "n_spans": pa.array(np.bincount(rows, minlength=len(ids))),
+        "kept_sha256": pa.array([hashlib.sha256(kept).hexdigest() for kept in _without(data, offsets, rows, begin, end)], pa.string()),
     }
     if with_text:
         # A character goes only if all its bytes do.
-        character = np.cumsum((data & 0xC0) != 0x80) - 1 if len(data) else np.zeros(0, np.int64)
-        gone = (np.bincount(character, ~gone) == 0)[character] if len(data) else gone
-        kept, left = data[~gone].tobytes(), np.concatenate(([0], np.cumsum(~gone)))[offsets]
-        columns["text"] = pa.array([kept[a:b].decode() for a, b in zip(left[:-1], left[1:], strict=True)], pa.string())
+        inner = np.append((data & 0xC0) == 0x80, False)
+        for _ in range(3):
+            begin, end = begin + inner[begin], end - inner[end]
+        some = begin < end
+        columns["text"] = pa.array([kept.decode() for kept in _without(data, offsets, rows[some], begin[some], end[some])], pa.string())
     return pa.table(columns)
 
 
