@@ -1,10 +1,11 @@
 """Quality rules: counts over words and lines, and bands of n-gram perplexity.
 
-A modified Kneser-Ney model of character trigrams is counted over every text of
-the corpus. Characters come from an alphabet of 128 codes, so the model has at
-most 128 cubed entries however large the corpus is, and a trigram's code is its
-place in the sorted array of the model. Each language has its own lower and upper
-perplexity band around its median; texts outside it are rejected.
+Each language has a modified Kneser-Ney model of character trigrams, counted over
+all its texts. A trigram is hashed to one number, its three code points side by
+side, so no two share one. A model is two arrays, the sorted hashes and their
+log-probabilities, and takes 12 bytes for each different trigram of the language.
+Each language also has its own lower and upper perplexity band around its median;
+texts outside it are rejected.
 
 Perplexity is taken per word, and only words with a letter or digit count. Junk
 strewn with symbols is common enough for the model to foresee the symbols that
@@ -18,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,10 +27,10 @@ from scorewright.llm.stages import written
 from scorewright.llm.words import BREAKS, flat_bytes, row_slices, span_hashes, split_words, word_bounds
 from scorewright.session import table_path
 
-LETTERS = 128
-#: The code of a character by its last byte. ASCII stands for itself, white space and control characters for a space.
-#: Others share 32 codes by the end of their code points, which tells the letters of most alphabets apart, but not their case.
-CODES = np.array([32 if b < 33 or b == 127 else b if b < 127 else b & 31 for b in range(256)], np.int32)
+#: More than there are code points; a trigram's hash is a number of three digits to this base.
+LETTERS = 1 << 21
+#: Different trigrams that a task holds before it adds up their counts.
+HELD = 1 << 22
 SYMBOLS = np.isin(np.arange(256), [*b"#*$%&|<>"])
 #: Bytes of letters and digits; every character beyond ASCII counts as a letter.
 SPOKEN = np.array([b > 127 or chr(b).isalnum() for b in range(256)])
@@ -40,11 +42,26 @@ OWN_WORDS = 100
 _RULES = "doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, log_perplexity double"
 
 
+def code_points(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Code points of UTF-8 text, with a space for white space and control characters, and which bytes begin one."""
+    first = data & 0xC0 != 0x80
+    at = np.flatnonzero(first)
+    codes = data[at].astype(np.int64)
+    codes[(codes < 33) | (codes == 127)] = 32
+    long = np.flatnonzero(codes > 127)
+    lead, at = codes[long], at[long]
+    size = 2 + (lead >= 0xE0) + (lead >= 0xF0)
+    codes[long] = lead & (0x7F >> size)
+    for i in (1, 2, 3):
+        more = size > i
+        codes[long[more]] = codes[long[more]] << 6 | data[at[more] + i] & 0x3F
+    return codes, first
+
+
 def _trigrams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of all trigrams of whole characters inside the texts, and each text's first index in them."""
-    last = np.append(data[1:] & 0xC0 != 0x80, True)[: len(data)]
-    codes = CODES[data[last]]
-    offsets = np.concatenate(([0], np.cumsum(last)))[offsets]
+    """Hashes of all trigrams of whole characters inside the texts, and each text's first index in them."""
+    codes, first = code_points(data)
+    offsets = np.concatenate(([0], np.cumsum(first)))[offsets]
     grams = (codes[:-2] * LETTERS + codes[1:-1]) * LETTERS + codes[2:]
     inside = np.ones(len(codes), bool)
     starts = offsets[:-1][offsets[:-1] < len(codes)]
@@ -53,43 +70,85 @@ def _trigrams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return grams[ends - 2], np.searchsorted(ends, offsets)
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(LETTERS**3, np.int64)
-    for batch in batches:
-        data, offsets = flat_bytes(batch.column(0))
-        for low, high in row_slices(offsets, 1 << 20):
-            part, at = data[offsets[low] : offsets[high]], offsets[low : high + 1] - offsets[low]
-            total += np.bincount(_trigrams(part, at)[0], minlength=len(total))
-    seen = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["gram", "n"])
+def _by_language[Rows: (pa.RecordBatch, pa.Table)](rows: Rows) -> Iterator[tuple[str, Rows]]:
+    """The rows of each language in the column ``lang``."""
+    for lang in pc.unique(rows.column("lang")):
+        yield lang.as_py(), rows.filter(pc.equal(rows.column("lang"), lang))
 
 
-def kneser_ney(grams: np.ndarray, counts: np.ndarray, letters: int = LETTERS) -> np.ndarray:
-    """Log-probability of every trigram's last letter after its first two, by modified Kneser-Ney smoothing."""
-    full = np.zeros(letters**3)
-    full[grams] = counts
+def _add_up(grams: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Different trigrams in order, and the sum of each one's counts."""
+    every, many = np.concatenate(grams), np.concatenate(counts)
+    order = np.argsort(every)
+    every = every[order]
+    heads = np.flatnonzero(np.concatenate(([True], every[1:] != every[:-1])))
+    return every[heads], np.add.reduceat(many[order], heads)
 
-    def level(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
-        """Probabilities of the last axis, the discounted mass going to the lower order."""
-        n1, n2, n3, n4 = ((counts == i).sum() for i in (1, 2, 3, 4))
-        y = n1 / (n1 + 2 * n2) if n1 and n2 else 0.5
-        steps = [i - (i + 1) * y * b / a if a and b else 0.5 * i for i, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
-        discount = np.select([counts == 0, counts == 1, counts == 2], [0.0, *np.clip(steps[:2], 0.05, [0.95, 1.9])], np.clip(steps[2], 0.05, 2.9))
-        total = counts.sum(-1, keepdims=True)
-        kept = np.divide(counts - discount, total, out=np.zeros_like(counts), where=total > 0)
-        return kept + np.where(total > 0, discount.sum(-1, keepdims=True) / np.maximum(total, 1), 1.0) * lower
 
-    full = full.reshape(letters, letters, letters)
-    pairs = (full > 0).sum(0).astype(float)
-    single = (pairs > 0).sum(0).astype(float)
-    lowest = level(single, np.full(letters, 1 / letters))
-    return np.log(level(full, level(pairs, lowest)[None])).astype(np.float32).ravel()
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held: dict[str, list] = {}
 
+    def flush() -> Iterator[pa.RecordBatch]:
+        for lang, parts in held.items():
+            grams, counts = _add_up(*zip(*parts, strict=True))
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(grams), pa.string()), pa.array(grams), pa.array(counts)], names=["lang", "gram", "n"])
+        held.clear()
 
-def trigram_model(docs: DataFrame) -> np.ndarray:
-    """The model of all texts; its counts have at most ``LETTERS`` cubed rows."""
-    counts = docs.select("text").mapInArrow(_count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
-    return kneser_ney(counts["gram"].to_numpy(), counts["n"].to_numpy().astype(float))
+    for batch in batches:
+        for lang, rows in _by_language(batch):
+            data, offsets = flat_bytes(rows.column("text"))
+            for low, high in row_slices(offsets, 1 << 20):
+                part, at = data[offsets[low] : offsets[high]], offsets[low : high + 1] - offsets[low]
+                grams, counts = np.unique(_trigrams(part, at)[0], return_counts=True)
+                if len(grams):
+                    held.setdefault(lang, []).append((grams, counts))
+        if sum(len(grams) for parts in held.values() for grams, _ in parts) > HELD:
+            yield from flush()
+    yield from flush()
+
+
+def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the wanted keys are among sorted ones, and which are there at all."""
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return at, keys[at] == wanted
+
+
+def kneser_ney(grams: np.ndarray, counts: np.ndarray, letters: int = LETTERS, wanted: np.ndarray | None = None) -> np.ndarray:
+    """Log-probability of the last letter of each wanted trigram after its first two, by modified Kneser-Ney smoothing.
+
+    Without ``wanted``, of all trigrams of so many letters, in order."""
+    order = np.argsort(grams)
+    grams, counts = grams[order], counts[order].astype(float)
+    wanted = np.arange(letters**3) if wanted is None else wanted
+
+    def level(keys: np.ndarray, counts: np.ndarray, wanted: np.ndarray, lower: np.ndarray | float) -> np.ndarray:
+        """Probabilities of the last letter, the discounted mass going to the lower order."""
+        n1, n2, n3, n4 = ((counts == i).sum() for i in (1, 2, 3, 4))
+        y = n1 / (n1 + 2 * n2) if n1 and n2 else 0.5
+        steps = [i - (i + 1) * y * b / a if a and b else 0.5 * i for i, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
+        discount = np.select([counts == 1, counts == 2], np.clip(steps[:2], 0.05, [0.95, 1.9]), np.clip(steps[2], 0.05, 2.9))
+        before = keys // letters
+        heads = np.flatnonzero(np.concatenate(([True], before[1:] != before[:-1])))
+        total, left = np.add.reduceat(counts, heads), np.add.reduceat(discount, heads)
+        (at, seen), (context, known) = _find(keys, wanted), _find(before[heads], wanted // letters)
+        return np.where(seen, (counts - discount)[at] / total[context], 0) + np.where(known, left[context] / total[context], 1) * lower
+
+    pairs, before_pair = np.unique(grams % letters**2, return_counts=True)
+    single, before_single = np.unique(pairs % letters, return_counts=True)
+    lowest = level(single, before_single.astype(float), wanted % letters, 1 / letters)
+    middle = level(pairs, before_pair.astype(float), wanted % letters**2, lowest)
+    return np.log(level(grams, counts, wanted, middle)).astype(np.float32)
+
+
+def trigram_models(docs: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    """For each language, the sorted hashes of all its trigrams and their log-probabilities."""
+    counts = docs.select("text", "lang").mapInArrow(_count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    models = {}
+    for lang, rows in _by_language(counts.toArrow()):
+        grams, n = (rows.column(x).to_numpy() for x in ("gram", "n"))
+        order = np.argsort(grams)
+        models[lang] = grams[order], kneser_ney(grams[order], n[order], wanted=grams[order])
+    return models
 
 
 def repeated(values: np.ndarray, owner: np.ndarray) -> np.ndarray:
@@ -119,8 +178,9 @@ def _line_repeats(data: np.ndarray, offsets: np.ndarray, word_starts: np.ndarray
     return np.bincount(owner[~first], minlength=len(offsets) - 1)
 
 
-def _rules(batches: Iterator[pa.RecordBatch], model: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+def _rules(batches: Iterator[pa.RecordBatch], models: dict[str, tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    for lang, batch in (rows for batch in batches for rows in _by_language(batch)):
+        hashes, chances = models.get(lang, (np.zeros(0, np.int64), np.zeros(0, np.float32)))
         data, offsets = flat_bytes(batch.column(1))
         for low, high in row_slices(offsets, 1 << 20):
             part, at = data[offsets[low] : offsets[high]], offsets[low : high + 1] - offsets[low]
@@ -136,7 +196,7 @@ def _rules(batches: Iterator[pa.RecordBatch], model: np.ndarray) -> Iterator[pa.
             grams, first = _trigrams(part, at)
             spoken = np.concatenate(([0], np.cumsum(SPOKEN[part])))
             spoken = np.concatenate(([0], np.cumsum(spoken[ends] > spoken[starts])))[bounds]
-            loss = -np.diff(np.concatenate(([0.0], np.cumsum(model[grams], dtype=np.float64)))[first]) / np.maximum(np.diff(spoken), 1)
+            loss = -np.diff(np.concatenate(([0.0], np.cumsum(chances[np.searchsorted(hashes, grams)], dtype=np.float64)))[first]) / np.maximum(np.diff(spoken), 1)
             columns = [
                 np.diff(bounds), count(~BREAKS[part] & (part & 0xC0 != 0x80)), count(SYMBOLS[part]),
                 _line_repeats(part, at, starts), np.diff(np.concatenate(([0], np.cumsum(again)))[bounds]),
@@ -156,9 +216,9 @@ def judge_texts(docs: DataFrame) -> DataFrame:
     counted once. ``log_perplexity`` is per word with a letter or digit. Null texts
     have no words; null is a language of its own.
     """
-    model = docs.sparkSession.sparkContext.broadcast(trigram_model(docs))
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce("lang", F.lit("")).alias("lang"))
-    judged = docs.mapInArrow(lambda it: _rules(it, model.value), _RULES)
+    models = docs.sparkSession.sparkContext.broadcast(trigram_models(docs))
+    judged = docs.mapInArrow(lambda it: _rules(it, models.value), _RULES)
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     judged = written(judged.withColumn("base_failed", failed), "rules")
     sound = judged.where("not base_failed").select("lang", "log_perplexity", "n_words").distinct()
